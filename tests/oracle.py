@@ -28,7 +28,7 @@ def _norm(v):
         return (1, int(v))
     if isinstance(v, float):
         if math.isnan(v):
-            return (1, "NaN")
+            return (2, 0)
         return (1, round(v, 6))
     if isinstance(v, decimal.Decimal):
         return (1, round(float(v), 6))
