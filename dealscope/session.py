@@ -59,7 +59,8 @@ def work_dir(spark: SparkSession) -> str:
 
 def data_key(data_dir: str) -> str:
     """Stable short key for a data folder, used to keep derived artefacts apart."""
-    parts = [os.path.abspath(data_dir) if "://" not in data_dir else data_dir]
+    from dealscope import __version__
+    parts = [__version__, os.path.abspath(data_dir) if "://" not in data_dir else data_dir]
     if os.path.isdir(data_dir):
         for name in sorted(os.listdir(data_dir)):
             path = os.path.join(data_dir, name)
