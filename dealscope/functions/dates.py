@@ -49,30 +49,25 @@ def serial_day_to_timestamp(text: str | Column) -> Column:
     return F.when(is_number, F.timestamp_add("MILLISECOND", millis, epoch))
 
 
-def _make_ts(parts: list[Column]) -> Column:
-    return F.try_make_timestamp_ntz(*parts)
+# Accepted text layouts: (pattern, replacement giving 'yyyy-MM-dd HH:mm:ss').
+TEXT_DATE_LAYOUTS = [
+    (r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$", "$1-$2-$3 $4:$5:$6"),
+    (r"^(\d{2})/(\d{2})/(\d{4})$", "$3-$2-$1 00:00:00"),
+    (r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2})$", "$3-$2-$1 $4:$5:00"),
+]
 
 
 def text_to_timestamp(text: str | Column) -> Column:
     """Parse 'yyyy-mm-dd HH:MM:SS', 'dd/mm/yyyy', 'dd/mm/yyyy HH:MM' or a day number.
 
-    The text is trimmed of spaces first.  Anything else, including impossible
-    dates such as 31/02/2018, gives null.  Parsing never depends on a time zone.
+    The text is trimmed of spaces first and rewritten to ISO layout, then cast
+    to a timestamp without zone, so parsing never depends on a time zone.
+    Anything else, including impossible dates such as 31/02/2018, gives null.
     """
     t = F.trim(col(text))
-    iso = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
-    dmy = r"^(\d{2})/(\d{2})/(\d{4})$"
-    dmy_hm = r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2})$"
-
-    def grp(pattern: str, i: int) -> Column:
-        return F.regexp_extract(t, pattern, i).cast("int")
-
-    zero = F.lit(0)
-    return (
-        F.when(t.rlike(iso), _make_ts([grp(iso, 1), grp(iso, 2), grp(iso, 3),
-                                       grp(iso, 4), grp(iso, 5), grp(iso, 6)]))
-        .when(t.rlike(dmy), _make_ts([grp(dmy, 3), grp(dmy, 2), grp(dmy, 1), zero, zero, zero]))
-        .when(t.rlike(dmy_hm), _make_ts([grp(dmy_hm, 3), grp(dmy_hm, 2), grp(dmy_hm, 1),
-                                         grp(dmy_hm, 4), grp(dmy_hm, 5), zero]))
-        .otherwise(serial_day_to_timestamp(t))
-    )
+    parsed = None
+    for pattern, replacement in TEXT_DATE_LAYOUTS:
+        iso = F.regexp_replace(t, pattern, replacement).try_cast("timestamp_ntz")
+        parsed = F.when(t.rlike(pattern), iso) if parsed is None else \
+            parsed.when(t.rlike(pattern), iso)
+    return parsed.otherwise(serial_day_to_timestamp(t))
