@@ -118,4 +118,4 @@ def code_bits(code: str | Column, width: int) -> Column:
     """Array of ``width`` 0/1 digits of ``code``, most significant first."""
     c = F.col(code) if isinstance(code, str) else code
     return F.transform(F.sequence(F.lit(width - 1), F.lit(0), F.lit(-1)),
-                       lambda i: F.shiftright(c, i).bitwiseAND(F.lit(1)).cast("int"))
+                       lambda i: F.getbit(c, i).cast("int"))

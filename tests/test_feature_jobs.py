@@ -39,3 +39,20 @@ JOBS = [
 def test_feature_job_matches_sql(spark, data_root, job, sql, folder):
     data_dir = f"{data_root}/{folder}"
     assert_same(job(spark, data_dir), data_dir, sql)
+
+
+def test_client_bits_decode_to_code(spark, odd):
+    rows = E.client_bits(spark, odd).collect()
+    width = len(rows[0]["bits"])
+    assert width >= 11 and all(len(r["bits"]) == width for r in rows)
+    for r in rows:
+        assert int("".join(map(str, r["bits"])), 2) == r["client_code"]
+
+
+def test_code_bits_examples(spark):
+    from dealscope.operators.encoders import code_bits, code_width
+    df = spark.createDataFrame([(5,), (2048,)], "code long")
+    got = [r[0] for r in df.select(code_bits("code", code_width(2048))).collect()]
+    assert code_width(2047) == 11 and code_width(2048) == 12
+    assert "".join(map(str, got[0])) == "000000000101"
+    assert "".join(map(str, got[1])) == "100000000000"
