@@ -67,5 +67,5 @@ def clean_history(df: DataFrame) -> DataFrame:
     first, then drop rows whose *untrimmed* outcome is the instalment code, then
     trim and label.  A padded instalment code therefore survives and counts as lost.
     """
-    kept = exclude_outcome(dedup_reviews(resolved_only(df)))
-    return outcome_label(outcome_trim(kept))
+    kept = outcome_trim(exclude_outcome(dedup_reviews(resolved_only(df))))
+    return kept.withColumn("won", won_flag("outcome", trim=False))

@@ -5,14 +5,18 @@ those of its last won review (largest cadence_id among its won rows).  Each row
 of a won deal whose area is among them, earlier reviews included, gets
 ``area_won = 1``.  A null area is a value of its own and matches null.
 
-The closed set is computed with two partially aggregated group-bys instead of a
-window over each deal, so one very large deal never lands in a single task:
-an area is closed exactly when its own largest won review equals the deal's.
+The closed set is computed from a partially aggregated group-by per deal-area
+(its largest won review) instead of a window over each deal's rows, so one very
+large deal never lands in a single task: an area is closed exactly when its own
+largest won review equals the deal's.  The deal's maximum is a window over that
+small aggregate, which holds one row per area of a deal.  Because no join is
+involved, the aggregate reads the same plan as the labelled rows and Spark
+reuses its shuffle instead of recomputing the input.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealscope.operators.groups import null_safe_join
@@ -22,8 +26,8 @@ def closed_pairs(labelled: DataFrame) -> DataFrame:
     """(deal_id, area) pairs that the deal closed; needs deal_id, cadence_id, area, won."""
     won_rows = labelled.where(F.col("won") == 1)
     per_area = won_rows.groupBy("deal_id", "area").agg(F.max("cadence_id").alias("_area_last"))
-    per_deal = per_area.groupBy("deal_id").agg(F.max("_area_last").alias("_deal_last"))
-    return (per_area.join(per_deal, "deal_id")
+    deal_last = F.max("_area_last").over(Window.partitionBy("deal_id"))
+    return (per_area.withColumn("_deal_last", deal_last)
             .where(F.col("_area_last") == F.col("_deal_last"))
             .select("deal_id", "area"))
 
