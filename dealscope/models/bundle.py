@@ -10,6 +10,7 @@ scoring job either finds a complete bundle or trains one.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.ml.classification import (GBTClassificationModel,
@@ -109,7 +110,27 @@ def publish_bundle(spark: SparkSession, data_dir: str, name: str, bundle: ModelB
 def load_or_train(spark: SparkSession, data_dir: str, name: str,
                   train: Callable[[], ModelBundle]) -> ModelBundle:
     """The published bundle ``name`` for ``data_dir``, training and publishing it if absent."""
-    target = published_bundle(spark, data_dir, name)
-    if target is None:
-        target = publish_bundle(spark, data_dir, name, train())
-    return ModelBundle.load(spark, target)
+    return load_or_train_many(spark, data_dir, {name: train})[name]
+
+
+def load_or_train_many(spark: SparkSession, data_dir: str,
+                       trainers: dict[str, Callable[[], ModelBundle]]) -> dict[str, ModelBundle]:
+    """Several bundles at once; the missing ones are trained concurrently.
+
+    Boosting runs its rounds one after another, each round a handful of small
+    Spark jobs, so independent models are fitted from separate threads and the
+    scheduler interleaves their jobs on the cluster's free cores.
+    """
+    missing = {name: train for name, train in trainers.items()
+               if published_bundle(spark, data_dir, name) is None}
+    if len(missing) == 1:
+        name, train = next(iter(missing.items()))
+        publish_bundle(spark, data_dir, name, train())
+    elif missing:
+        with ThreadPoolExecutor(max_workers=len(missing)) as pool:
+            futures = {name: pool.submit(train) for name, train in missing.items()}
+            fitted = {name: future.result() for name, future in futures.items()}
+        for name, bundle in fitted.items():
+            publish_bundle(spark, data_dir, name, bundle)
+    return {name: ModelBundle.load(spark, published_bundle(spark, data_dir, name))
+            for name in trainers}

@@ -139,9 +139,11 @@ def stored_manifest(spark: SparkSession, data_dir: str, model: str) -> list[str]
     return [translate_stored_name(r["name"]) for r in rows]
 
 
-def train_stored_layout(reviews: DataFrame, manifest: list[str], model: str) -> ModelBundle:
-    """Production model whose input order is a stored manifest (win or timing)."""
-    rows = model_rows(reviews)
+def train_stored_layout(rows: DataFrame, manifest: list[str], model: str) -> ModelBundle:
+    """Production model whose input order is a stored manifest (win or timing).
+
+    ``rows`` are the prepared rows of ``model_rows``.
+    """
     label = "area_won"
     if model == "timing":
         rows, label = rows.where(F.col("won") == 1), "on_time"

@@ -7,12 +7,15 @@ there yet), exactly as a later process would load a saved model.
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dealscope.functions.labels import won_flag
 from dealscope.models import training as TR
-from dealscope.models.bundle import ModelBundle, load_or_train, published_bundle
+from dealscope.models.bundle import (ModelBundle, load_or_train, load_or_train_many,
+                                     published_bundle)
 from dealscope.models.layout import align
 from dealscope.operators import features as FT
 from dealscope.operators import metrics as M
@@ -85,11 +88,22 @@ def _timing_split(spark: SparkSession, data_dir: str):
     return rows, TR.prepare_split(rows, TR.TIMING_LAYOUT)
 
 
+def _once(make):
+    """A thread-safe memo of ``make()``: concurrent trainers share one preparation."""
+    lock, box = threading.Lock(), []
+
+    def get():
+        with lock:
+            if not box:
+                box.append(make())
+        return box[0]
+    return get
+
+
 def _timing_bundles(spark: SparkSession, data_dir: str, prepared=None
                     ) -> tuple[ModelBundle, ModelBundle]:
     """(holdout model, final model refitted on all won rows) of ``data_dir``."""
-    def split():
-        return prepared or _timing_split(spark, data_dir)
+    split = _once(lambda: prepared or _timing_split(spark, data_dir))
 
     def holdout():
         _, (train, _, vocab, manifest) = split()
@@ -99,8 +113,8 @@ def _timing_bundles(spark: SparkSession, data_dir: str, prepared=None
         rows, (_, _, vocab, manifest) = split()
         everything = TR.review_features(rows, vocab["focus"])
         return TR.fit_bundle(everything, "on_time", manifest, vocab)
-    return (load_or_train(spark, data_dir, "timing_holdout", holdout),
-            load_or_train(spark, data_dir, "timing", final))
+    bundles = load_or_train_many(spark, data_dir, {"timing_holdout": holdout, "timing": final})
+    return bundles["timing_holdout"], bundles["timing"]
 
 
 def timing_bundle(spark: SparkSession, data_dir: str) -> ModelBundle:
@@ -249,8 +263,14 @@ def stored_bundles(spark: SparkSession, data_dir: str) -> tuple[ModelBundle, Mod
     def train(model):
         return lambda: TR.train_stored_layout(reviews(spark, data_dir),
                                               TR.stored_manifest(spark, data_dir, model), model)
-    return (load_or_train(spark, data_dir, "win_stored", train("win")),
-            load_or_train(spark, data_dir, "timing_stored", train("timing")))
+    prepared = _once(lambda: TR.model_rows(reviews(spark, data_dir)))
+
+    def train(model):
+        manifest = TR.stored_manifest(spark, data_dir, model)
+        return lambda: TR.train_stored_layout(prepared(), manifest, model)
+    win, timing = train("win"), train("timing")
+    bundles = load_or_train_many(spark, data_dir, {"win_stored": win, "timing_stored": timing})
+    return bundles["win_stored"], bundles["timing_stored"]
 
 
 def align_features(spark: SparkSession, data_dir: str) -> DataFrame:
