@@ -182,3 +182,52 @@ def quality_counts(violations: DataFrame) -> DataFrame:
     all_rules = violations.sparkSession.createDataFrame([(r,) for r in RULES], "rule string")
     return (all_rules.join(counts, "rule", "left")
             .select("rule", F.coalesce("violations", F.lit(0)).cast("long").alias("violations")))
+
+
+def deal_cycle_days(df: DataFrame) -> DataFrame:
+    """Per resolved deal: first review, close date, whole days between, won and reviews."""
+    labelled = df.withColumn("won", won_flag("outcome"))
+    per_deal = labelled.groupBy("deal_id").agg(
+        F.min("cadence_ts").alias("first_review_ts"),
+        F.max("outcome_ts").alias("outcome_ts"),
+        F.max("won").cast("int").alias("won"),
+        F.count_distinct("cadence_id").alias("reviews"))
+    return (per_deal.where(F.col("outcome_ts").isNotNull())
+            .withColumn("cycle_days",
+                        floor_days_between("first_review_ts", "outcome_ts").cast("long"))
+            .select("deal_id", "first_review_ts", "outcome_ts", "cycle_days", "won", "reviews"))
+
+
+def pipeline_value_by_stage(df: DataFrame, eps: float = 0.7) -> DataFrame:
+    """Open pipeline at each open deal's latest review by forecast quarter and probability stage."""
+    from dealscope.functions.labels import probability_stage
+    rows = open_deal_last_rows(df)
+    return (rows.withColumns({"forecast_year": F.year("forecast_ts").cast("int"),
+                              "forecast_quarter": quarter_of("forecast_ts"),
+                              "stage": probability_stage("seller_probability", eps)})
+            .groupBy("forecast_year", "forecast_quarter", "stage")
+            .agg(F.count(F.lit(1)).alias("deal_areas"),
+                 F.count_distinct("deal_id").alias("deals"),
+                 F.sum("amount").alias("amount")))
+
+
+def manager_forecast_accuracy(cleaned: DataFrame) -> DataFrame:
+    """Per manager: won deals, and those closed in the quarter of the deal's first forecast.
+
+    The first forecast is that of the deal's earliest cleaned review (smallest
+    cadence_id, then row_id) with a forecast date; quarters ignore the year, as
+    the on-time label does.
+    """
+    first = F.min(F.when(F.col("forecast_ts").isNotNull(),
+                         F.struct("cadence_id", "row_id", "forecast_ts")))
+    deals = cleaned.groupBy("deal_id").agg(
+        F.max("won").alias("won"), first["forecast_ts"].alias("first_forecast_ts"),
+        F.max("outcome_ts").alias("outcome_ts"))
+    on_first = F.when(quarter_of("first_forecast_ts") == quarter_of("outcome_ts"), 1).otherwise(0)
+    won_deals = deals.where(F.col("won") == 1).withColumn("on_first_forecast", on_first)
+    pairs = cleaned.where(F.col("manager").isNotNull()).select("manager", "deal_id").distinct()
+    return (pairs.join(won_deals, "deal_id")
+            .groupBy("manager")
+            .agg(F.count(F.lit(1)).alias("won_deals"),
+                 F.sum("on_first_forecast").cast("long").alias("closed_in_first_forecast"))
+            .withColumn("share", F.col("closed_in_first_forecast") / F.col("won_deals")))

@@ -370,3 +370,23 @@ def request_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     published = read_current(spark, f"{base}/answers")
     commit_table(RC.reply_envelopes(published), f"{base}/replies", version)
     return published.select("request_id", "key", "prediction")
+
+
+def expected_pipeline_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open pipeline weighted by the saved win model, per forecast year and quarter.
+
+    Each open deal's latest review rows (one per business area) are scored; the
+    expected value of a row is its win probability times its amount.
+    """
+    bundle = win_bundle(spark, data_dir)
+    df = reviews(spark, data_dir)
+    latest = open_deal_last_rows(df).select("row_id")
+    features = TR.scoring_features(df, bundle.focus_levels) \
+        .join(latest, "row_id", "left_semi")
+    scored = bundle.score(features, ["row_id", "deal_id", "forecast_year", "forecast_quarter",
+                                     "amount"])
+    return (scored.groupBy("forecast_year", "forecast_quarter")
+            .agg(F.count(F.lit(1)).alias("deal_areas"),
+                 F.count_distinct("deal_id").alias("deals"),
+                 F.sum("amount").alias("amount"),
+                 F.sum(F.col("probability") * F.col("amount")).alias("expected_amount")))

@@ -180,3 +180,55 @@ def amount_quantiles_by_category(spark: SparkSession, data_dir: str,
     q = F.percentile_approx("amount", [0.5, 0.9], accuracy)
     return (df.groupBy("category").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
             .select("category", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90")))
+
+
+def deal_cycle_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days from each resolved deal's first review to its close date."""
+    df = reviews(spark, data_dir).select("deal_id", "cadence_id", "cadence_ts", "outcome_ts",
+                                         "outcome")
+    return R.deal_cycle_days(df)
+
+
+DEAL_CYCLE_DAYS_SQL = f"""
+SELECT deal_id, min(cadence_ts), max(outcome_ts),
+       CAST(floor(date_diff('microsecond', min(cadence_ts), max(outcome_ts)) / 86400000000.0)
+            AS BIGINT),
+       max({won()}), count(DISTINCT cadence_id)
+FROM deal_reviews GROUP BY deal_id HAVING max(outcome_ts) IS NOT NULL"""
+
+
+def pipeline_value_by_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open pipeline by forecast quarter and early or final probability stage."""
+    df = reviews(spark, data_dir).select("row_id", "deal_id", "cadence_id", "outcome_ts",
+                                         "forecast_ts", "area", "amount", "seller_probability")
+    return R.pipeline_value_by_stage(df)
+
+
+PIPELINE_VALUE_BY_STAGE_SQL = """
+WITH d AS (SELECT *, max(CASE WHEN outcome_ts IS NOT NULL THEN 1 ELSE 0 END)
+                       OVER (PARTITION BY deal_id) res,
+                  max(cadence_id) OVER (PARTITION BY deal_id) lc FROM deal_reviews),
+l AS (SELECT *, row_number() OVER (PARTITION BY deal_id, area ORDER BY row_id) rn
+      FROM d WHERE res = 0 AND cadence_id = lc)
+SELECT CAST(year(forecast_ts) AS INTEGER), CAST(quarter(forecast_ts) AS INTEGER),
+       CASE WHEN NOT isnan(seller_probability) AND seller_probability >= 0.7 THEN 'Final'
+            ELSE 'Comeco' END st, count(*), count(DISTINCT deal_id), sum(amount)
+FROM l WHERE rn = 1 GROUP BY 1, 2, 3"""
+
+
+def manager_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per manager, the share of won deals that closed in the first forecast's quarter."""
+    df = reviews(spark, data_dir).select("row_id", "deal_id", "cadence_id", "forecast_ts", "area",
+                                         "outcome_ts", "outcome", "manager")
+    return R.manager_forecast_accuracy(clean_history(df))
+
+
+MANAGER_FORECAST_ACCURACY_SQL = f"""
+WITH {CLEAN_SQL.strip()},
+d AS (SELECT deal_id, max(won) w, max(outcome_ts) o,
+             arg_min(forecast_ts, (cadence_id, row_id)) FILTER (WHERE forecast_ts IS NOT NULL) f
+      FROM cleaned GROUP BY deal_id),
+p AS (SELECT DISTINCT manager, deal_id FROM cleaned WHERE manager IS NOT NULL)
+SELECT manager, count(*), sum(CASE WHEN quarter(f) = quarter(o) THEN 1 ELSE 0 END),
+       sum(CASE WHEN quarter(f) = quarter(o) THEN 1 ELSE 0 END) / count(*)
+FROM p JOIN d USING (deal_id) WHERE w = 1 GROUP BY manager"""
