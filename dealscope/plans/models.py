@@ -390,3 +390,32 @@ def expected_pipeline_value(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.count_distinct("deal_id").alias("deals"),
                  F.sum("amount").alias("amount"),
                  F.sum(F.col("probability") * F.col("amount")).alias("expected_amount")))
+
+
+def feature_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored manifests reloaded in position order, with this package's feature names."""
+    from dealscope.models.layout import STORED_NAMES, STORED_PREFIXES
+    name = F.col("name")
+    translated = name
+    for prefix, ours in reversed(list(STORED_PREFIXES.items())):
+        translated = F.when(name.startswith(prefix),
+                            F.concat(F.lit(ours), F.substring(name, len(prefix) + 1, 1 << 20))) \
+            .otherwise(translated)
+    mapping = F.create_map(*[F.lit(x) for pair in STORED_NAMES.items() for x in pair])
+    feature = F.coalesce(F.element_at(mapping, name), translated)
+    return (manifests(spark, data_dir).dropDuplicates(["model", "position"])
+            .select("model", "position", "name", feature.alias("feature")))
+
+
+def feature_label_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training rows of the win model as (row_id, features, label), outcome hidden.
+
+    Features are assembled in the saved win model's manifest order; the vector
+    is returned as an array of doubles.
+    """
+    from pyspark.ml.functions import vector_to_array
+    bundle = win_bundle(spark, data_dir)
+    train = _win_split(spark, data_dir)[0]
+    assembled = bundle.assemble(train, ["row_id", "area_won"])
+    return assembled.select("row_id", vector_to_array("features").alias("features"),
+                            F.col("area_won").alias("label"))

@@ -112,3 +112,21 @@ def replies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def manifests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "feature_manifest")
+
+
+def scan(spark: SparkSession, paths: str | list[str], fmt: str = "parquet",
+         schema=REVIEW_SCHEMA, **options: str) -> DataFrame:
+    """Typed scan of review files in Parquet, CSV or JSON with a declared schema.
+
+    CSV files are read with a header row; timestamps in CSV and JSON use
+    ``yyyy-MM-dd HH:mm:ss``.  Values that do not fit the schema become null
+    rather than failing the job.
+    """
+    reader = spark.read.schema(schema).format(fmt)
+    if fmt == "csv":
+        reader = reader.option("header", "true").option("mode", "PERMISSIVE")
+    if fmt in ("csv", "json"):
+        reader = reader.option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
+    for key, value in options.items():
+        reader = reader.option(key, value)
+    return reader.load(paths)

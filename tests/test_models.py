@@ -135,3 +135,13 @@ def test_request_scoring_answers_and_quarantine(spark, sf001):
     for r in replies:
         body = json.loads(r["body"])
         assert all(set(o) == {"key", "Resultado"} for o in body["Results"]["output"])
+
+
+def test_feature_manifest_reload_and_split(spark, sf001):
+    rows = MJ.feature_manifest(spark, sf001).where(F.col("model") == "win") \
+        .orderBy("position").collect()
+    assert [r["feature"] for r in rows] == TR.stored_manifest(spark, sf001, "win")
+    split = MJ.feature_label_split(spark, sf001)
+    first = split.first()
+    assert len(first["features"]) == len(MJ.win_bundle(spark, sf001).manifest)
+    assert split.where(~F.col("label").isin(0, 1)).count() == 0

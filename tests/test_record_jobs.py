@@ -111,3 +111,16 @@ def test_table_export_round_trip(spark, odd):
     assert back.count() == spark.read.parquet(f"{odd}/deal_reviews.parquet").count()
     diff = back.select("row_id", "won", "area_won").exceptAll(labels.select("row_id", "won", "area_won"))
     assert diff.count() == 0
+
+
+def test_cadence_scan_formats_round_trip(spark, odd, scratch):
+    from dealscope.sources.tables import scan
+    typed = IG.cadence_scan(spark, odd)
+    small = typed.drop("last_note", "objectives").orderBy("row_id").limit(200)
+    small.write.mode("overwrite").option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss") \
+        .json(f"{scratch}/json")
+    from dealscope.sources.tables import REVIEW_SCHEMA
+    from pyspark.sql import types as T
+    schema = T.StructType([f for f in REVIEW_SCHEMA.fields if f.name not in ("last_note", "objectives")])
+    back = scan(spark, f"{scratch}/json", "json", schema)
+    assert back.exceptAll(small).count() == 0 and small.exceptAll(back).count() == 0
