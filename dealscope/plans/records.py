@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from dealscope.operators import history as H
 from dealscope.operators import labels as L
 from dealscope.operators import records as RC
-from dealscope.session import job_dir
+from dealscope.session import data_key, job_dir
+from dealscope.sources.sinks import commit_table
 from dealscope.sources.tables import replies, requests, reviews
 
 
@@ -20,8 +21,8 @@ def request_encode(spark: SparkSession, data_dir: str, batch_size: int = 1000) -
 def response_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per returned prediction; bodies that do not decode are quarantined."""
     elements, quarantine = RC.decode_replies(replies(spark, data_dir))
-    quarantine.write.mode("overwrite").parquet(job_dir(spark, data_dir, "response_decode",
-                                                       "quarantine"))
+    commit_table(quarantine, job_dir(spark, data_dir, "response_decode", "quarantine"),
+                 data_key(data_dir))
     return elements
 
 

@@ -10,7 +10,8 @@ from dealscope.operators import reports as R
 from dealscope.operators.history import clean_history
 from dealscope.plans.history import cleaned_labelled
 from dealscope.plans.sql import CLEAN_SQL, area_won_sql, trim, won
-from dealscope.session import job_dir
+from dealscope.session import data_key, job_dir
+from dealscope.sources.sinks import commit_table, read_current
 from dealscope.sources.tables import reviews
 
 
@@ -138,9 +139,9 @@ def review_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows breaking each data-quality rule; the (row_id, rule) quarantine is written too."""
     df = reviews(spark, data_dir)
     violations = R.quality_violations(df)
-    path = job_dir(spark, data_dir, "review_quality", "quarantine")
-    violations.write.mode("overwrite").partitionBy("rule").parquet(path)
-    return R.quality_counts(spark.read.parquet(path))
+    base = job_dir(spark, data_dir, "review_quality", "quarantine")
+    commit_table(violations, base, data_key(data_dir), partition_by=["rule"])
+    return R.quality_counts(read_current(spark, base))
 
 
 def seller_probability_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
