@@ -73,7 +73,7 @@ class Fitted:
     test: DataFrame
 
 
-ROWS_PER_PARTITION = 200_000
+ROWS_PER_PARTITION = 10_000
 
 
 def fit_bundle(train: DataFrame, label: str, manifest: list[str], vocab: dict[str, list[str]],
