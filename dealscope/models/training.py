@@ -181,12 +181,6 @@ def reviews_as_records(rows: DataFrame) -> DataFrame:
     return record_frame(rows.select(*extra, *texts))
 
 
-def record_features(records: DataFrame, focus_levels: list[str]) -> DataFrame:
-    derived = FT.derive_features(record_frame(records) if "sales_unit" not in records.columns
-                                 else records, with_client=False)
-    return FT.with_focus_index(derived, focus_levels)
-
-
 def train_record_model(reviews: DataFrame) -> ModelBundle:
     """Model of area_won from the 14 scoring-record fields only."""
     rows = reviews_as_records(L.with_area_won(H.clean_history(reviews)))

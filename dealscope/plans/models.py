@@ -12,6 +12,7 @@ import threading
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from dealscope.functions.dates import same_quarter
 from dealscope.functions.labels import won_flag
 from dealscope.models import training as TR
 from dealscope.models.bundle import (ModelBundle, load_or_train, load_or_train_many,
@@ -307,7 +308,7 @@ def cascade_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     df = reviews(spark, data_dir)
     base = FT.with_shared_flag(df).withColumns({
         "won_actual": won_flag("outcome"),
-        "on_time": TR.same_quarter("outcome_ts", "forecast_ts")})
+        "on_time": same_quarter("outcome_ts", "forecast_ts")})
     win_in = TR.review_features(base, win.focus_levels)
     win_scored = win.score(win_in, ["row_id", "deal_id"])
     deal_pred = win_scored.groupBy("deal_id").agg(F.max("prediction").alias("won_predicted"))

@@ -33,9 +33,3 @@ def run_available(stream: DataFrame, checkpoint: str,
 
 def batch_path(base: str, batch_id: int) -> str:
     return f"{base}/batch={batch_id}"
-
-
-def read_batches(spark: SparkSession, base: str, schema: str | None = None) -> DataFrame:
-    """All batch folders under ``base`` (the ``batch`` column is the batch id)."""
-    reader = spark.read
-    return reader.parquet(base) if schema is None else reader.schema(schema).parquet(base)

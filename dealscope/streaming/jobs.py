@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,10 +19,6 @@ STREAM_INGEST_COLUMNS = ["row_id", "source_file", "deal_id", "cadence_id", "cade
 DEAL_BUCKETS = 64
 
 
-def _exists(path: str) -> bool:
-    return os.path.exists(path) if "://" not in path or path.startswith("file:") else True
-
-
 def ingest_exports(spark: SparkSession, source: str, base: str,
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Parse and validate export lines as they arrive; typed rows and quarantine per batch."""

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from dealscope.models import training as TR
 from dealscope.models.bundle import ModelBundle, published_bundle
-from dealscope.models.layout import align, assemble, build_manifest, translate_stored_name
+from dealscope.models.layout import align, build_manifest, translate_stored_name
 from dealscope.plans import encoders as EJ
 from dealscope.plans import models as MJ
 from dealscope.session import job_dir
