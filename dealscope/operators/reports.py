@@ -164,10 +164,9 @@ def quality_rules(df: DataFrame) -> dict[str, Column]:
 def quality_violations(df: DataFrame) -> DataFrame:
     """(row_id, rule) for every rule a row breaks, the back-dating rule included."""
     rules = quality_rules(df)
-    tagged = df.select("row_id", F.array(*[F.when(cond, F.lit(name)) for name, cond in
-                                           rules.items()]).alias("_rules"))
-    per_row = tagged.select("row_id", F.explode("_rules").alias("rule")).where(
-        F.col("rule").isNotNull())
+    broken = F.filter(F.array(*[F.when(cond, F.lit(name)) for name, cond in rules.items()]),
+                      lambda r: r.isNotNull())
+    per_row = df.select("row_id", F.explode(broken).alias("rule"))
     backdated = backdated_rows(df).withColumn("rule", F.lit("backdated_review"))
     return per_row.unionByName(backdated)
 
