@@ -36,7 +36,12 @@ GBT_SETTINGS = dict(maxIter=100, maxDepth=3, stepSize=0.1, featureSubsetStrategy
 # Importance forest: 500 trees, one randomly chosen feature per split, fixed seed.
 FOREST_SETTINGS = dict(numTrees=500, featureSubsetStrategy="1", seed=30, maxDepth=10)
 
-KEEP = ["row_id", "deal_id", "forecast_quarter"]
+# Review columns the labels and features read; notes, ids and post-outcome
+# amounts are left out before anything is materialised.
+MODEL_INPUT_COLUMNS = ["row_id", "deal_id", "cadence_id", "cadence_ts", "forecast_ts",
+                       "outcome_ts", "outcome", "review_quarter", "focus", "seller_probability",
+                       "amount", "category", "deal_type", "area", "business_unit", "sales_unit",
+                       "risk", "map_code", "objectives", "client_name", "manager"]
 
 
 def gbt(label: str) -> GBTClassifier:
@@ -55,7 +60,7 @@ def model_rows(reviews: DataFrame) -> DataFrame:
     labelling and joins behind it.
     """
     work_dir(reviews.sparkSession)
-    cleaned = L.with_area_won(H.clean_history(reviews))
+    cleaned = L.with_area_won(H.clean_history(reviews.select(*MODEL_INPUT_COLUMNS)))
     return FT.with_shared_flag(cleaned).withColumn(
         "on_time", same_quarter("outcome_ts", "forecast_ts")).checkpoint(eager=True)
 
