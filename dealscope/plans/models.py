@@ -251,12 +251,28 @@ def stage_win_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
         "probability", (F.col("probability") - F.lag("probability").over(order)).alias("delta"))
 
 
-def saved_model_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every review scored by the timing model reloaded from its saved bundle."""
-    timing_bundle(spark, data_dir)
-    reloaded = ModelBundle.load(spark, published_bundle(spark, data_dir, "timing"))
-    scored = _scored_reviews(spark, data_dir, reloaded, ["row_id"])
-    return scored.select("row_id", "prediction", "probability")
+def saved_model_score(spark: SparkSession, data_dir: str, verify: bool = True) -> DataFrame:
+    """Every review scored by the timing model reloaded, in a new session, from its bundle.
+
+    With ``verify`` the scores are compared row by row with those of the copy
+    held by the training session; the number of differing rows is published
+    next to the job and any difference is an error.
+    """
+    trained = timing_bundle(spark, data_dir)
+    session = spark.newSession()
+    reloaded = ModelBundle.load(session, published_bundle(session, data_dir, "timing"))
+    scored = _scored_reviews(session, data_dir, reloaded, ["row_id"]) \
+        .select("row_id", "prediction", "probability").checkpoint(eager=True)
+    if verify:
+        before = _scored_reviews(spark, data_dir, trained, ["row_id"]).select(
+            "row_id", F.col("probability").alias("_before"))
+        differing = scored.join(before, "row_id", "full").where(
+            ~F.col("probability").eqNullSafe(F.col("_before"))).count()
+        commit_table(spark.createDataFrame([(differing,)], "differing_rows long"),
+                     job_dir(spark, data_dir, "saved_model_score", "parity"), data_key(data_dir))
+        if differing:
+            raise RuntimeError(f"reloaded timing model differs on {differing} rows")
+    return scored
 
 
 def stored_bundles(spark: SparkSession, data_dir: str) -> tuple[ModelBundle, ModelBundle]:
