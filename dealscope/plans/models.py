@@ -163,13 +163,28 @@ def _timing_train(spark: SparkSession, data_dir: str):
     return train, vocab, manifest
 
 
+def _forests(spark: SparkSession, data_dir: str) -> dict[str, ModelBundle]:
+    """The importance forests on the timing training rows: all features, and candidates only.
+
+    Both read the same prepared rows, so whichever job needs them first fits
+    the two concurrently and publishes both.
+    """
+    prepared = _once(lambda: _timing_train(spark, data_dir))
+
+    def all_features():
+        rows, vocab, manifest = prepared()
+        return TR.train_forest(rows, "on_time", manifest, vocab)
+
+    def candidates():
+        rows, vocab, manifest = prepared()
+        return TR.train_forest(rows, "on_time", [n for n in manifest if is_candidate(n)], vocab)
+    return load_or_train_many(spark, data_dir, {"forest": all_features,
+                                                "forest_candidates": candidates})
+
+
 def forest_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Timing features ranked by a 500-tree random forest trying one feature per split."""
-    def train():
-        rows, vocab, manifest = _timing_train(spark, data_dir)
-        return TR.train_forest(rows, "on_time", manifest, vocab)
-    bundle = load_or_train(spark, data_dir, "forest", train)
-    return bundle.importances(spark).select("name", "importance")
+    return _forests(spark, data_dir)["forest"].importances(spark).select("name", "importance")
 
 
 def is_candidate(name: str, excluded=EXCLUDED_OWN, substrings=EXCLUDED_OWN_SUBSTRINGS) -> bool:
@@ -178,12 +193,7 @@ def is_candidate(name: str, excluded=EXCLUDED_OWN, substrings=EXCLUDED_OWN_SUBST
 
 def top_k_features(spark: SparkSession, data_dir: str, k: int = 31) -> DataFrame:
     """The ``k`` most important candidate features of a forest fitted on the timing rows."""
-    def train():
-        rows, vocab, manifest = _timing_train(spark, data_dir)
-        candidates = [n for n in manifest if is_candidate(n)]
-        return TR.train_forest(rows, "on_time", candidates, vocab)
-    bundle = load_or_train(spark, data_dir, "forest_candidates", train)
-    imp = bundle.importances(spark)
+    imp = _forests(spark, data_dir)["forest_candidates"].importances(spark)
     rank = F.row_number().over(Window.orderBy(F.desc("importance"), "position"))
     return imp.select(rank.cast("int").alias("rank"), "name", "importance") \
         .where(F.col("rank") <= k)
