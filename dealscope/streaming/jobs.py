@@ -94,25 +94,37 @@ def request_stream_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def count_reply_status(spark: SparkSession, source: str, base: str,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
+                       max_files_per_trigger: int | None = None,
+                       watermark: str | None = None) -> DataFrame:
     """Replies per clock hour and status, kept exact whatever the arrival order.
 
     The hourly counts are a stateful streaming aggregation; every micro-batch
     appends the windows it changed, with their new totals, to its own folder.
-    The result is each window's latest total.  No watermark is set, so no
-    reply is ever dropped as late; the state holds one counter per hour and
-    status, which grows with the time span covered, not with the data volume.
+    The result is each window's latest total.  By default no watermark is set,
+    so no reply is ever dropped as late; the state holds one counter per hour
+    and status, which grows with the time span covered, not with the data
+    volume.  With ``watermark`` (for example ``"2 hours"``) each hour is
+    appended once, when the watermark passes its end, and its state is then
+    dropped; replies arriving later than that are discarded by Spark.
     """
-    stream = table_stream(spark, source, "score_replies", max_files_per_trigger)
-    counts = (stream.groupBy(F.window("received_ts", "1 hour").alias("w"), "status")
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    # Event time as an instant: the zone-free reply time read as UTC, so hours
+    # follow the wall clock whatever the session time zone is.
+    event = F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, F.col("received_ts")))
+    stream = table_stream(spark, source, "score_replies", max_files_per_trigger) \
+        .withColumn("event_ts", event)
+    if watermark:
+        stream = stream.withWatermark("event_ts", watermark)
+    start = F.timestamp_add("MICROSECOND", F.unix_micros(F.col("w.start")), epoch)
+    counts = (stream.groupBy(F.window("event_ts", "1 hour").alias("w"), "status")
               .agg(F.count(F.lit(1)).alias("replies"))
-              .select(F.col("w.start").cast("timestamp_ntz").alias("window_start"),
-                      "status", "replies"))
+              .select(start.alias("window_start"), "status", "replies"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(batch_path(f"{base}/updates", batch_id))
 
-    run_available(counts, f"{base}/checkpoint", handle, output_mode="update")
+    run_available(counts, f"{base}/checkpoint", handle,
+                  output_mode="append" if watermark else "update")
     updates = spark.read.schema("window_start timestamp_ntz, status int, replies long, batch int") \
         .parquet(f"{base}/updates")
     latest = F.max_by(F.col("replies"), F.col("batch"))

@@ -93,3 +93,37 @@ def test_request_stream_answers_once(spark, sf0001, odd, incoming, scratch):
     expected = score_records(records, bundle)
     assert rows(result) == rows(expected)
     assert result.groupBy("request_id", "key").count().where("count > 1").count() == 0
+
+
+def test_reply_status_with_watermark_appends_closed_hours(spark, odd, incoming, scratch):
+    import pyarrow.parquet as pq
+    data = pq.read_table(os.path.join(odd, "score_replies.parquet")).sort_by("received_ts")
+    size = -(-data.num_rows // 3)
+    for i in range(3):
+        pq.write_table(data.slice(i * size, size), os.path.join(incoming, f"score_replies-{i}.parquet"))
+    result = SJ.count_reply_status(spark, incoming, os.path.join(scratch, "wm"), 1, "1 hour")
+    replies = spark.read.parquet(f"{odd}/score_replies.parquet")
+    replies.createOrReplaceTempView("replies_wm")
+    expected = {tuple(r) for r in spark.sql(
+        """SELECT date_trunc('HOUR', received_ts), status, count(*) FROM replies_wm
+           GROUP BY 1, 2""").collect()}
+    got = {tuple(r) for r in result.collect()}
+    assert got and got <= expected
+    assert result.groupBy("window_start", "status").count().where("count > 1").count() == 0
+
+
+def test_reply_hours_do_not_depend_on_session_zone(spark, odd, incoming, scratch):
+    import shutil
+    shutil.copy(os.path.join(odd, "score_replies.parquet"),
+                os.path.join(incoming, "score_replies-0.parquet"))
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        shifted = rows(SJ.count_reply_status(spark, incoming, os.path.join(scratch, "tz")))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    replies = spark.read.parquet(f"{odd}/score_replies.parquet")
+    replies.createOrReplaceTempView("replies_tz")
+    expected = spark.sql("""SELECT date_trunc('HOUR', received_ts), status, count(*)
+                            FROM replies_tz GROUP BY 1, 2""")
+    assert shifted == rows(expected)
