@@ -54,3 +54,39 @@ def test_area_labels_with_a_hot_deal(spark):
     got = {r["row_id"]: r["area_won"]
            for r in L.with_area_won(H.outcome_label(df)).select("row_id", "area_won").collect()}
     assert got == brute_force_area_won(rows)
+
+
+ZONED_JOBS = ["year_month_parts", "lead_weeks", "serial_date", "quarter_of_month",
+              "forecast_slip", "reply_retry_report", "request_encode", "approx_distinct_deals_by_month"]
+
+
+@pytest.mark.parametrize("name", ZONED_JOBS)
+def test_date_jobs_do_not_depend_on_session_zone(spark, odd, name):
+    from dealscope.plans import features as FJ
+    from dealscope.plans import records as RJ
+    job = getattr(FJ, name, None) or getattr(RP, name, None) or getattr(RJ, name)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    results = []
+    try:
+        for zone in ("UTC", "America/Sao_Paulo"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            results.append(normalise([tuple(r) for r in job(spark, odd).collect()]))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert results[0] == results[1]
+
+
+def test_export_parse_does_not_depend_on_session_zone(spark, odd):
+    from dealscope.sources import exports as X
+    lines = spark.read.parquet(f"{odd}/review_exports.parquet")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    results = []
+    try:
+        for zone in ("UTC", "America/Sao_Paulo"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            valid, _ = X.split_export(lines)
+            results.append(normalise([tuple(r) for r in valid.select(
+                "row_id", "cadence_ts", "forecast_ts", "outcome_ts", "proposal_due_ts").collect()]))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert results[0] == results[1]
