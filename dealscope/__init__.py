@@ -17,4 +17,4 @@ Layout:
 * ``streaming``  Structured Streaming versions of ingest, labelling and scoring
 """
 
-__version__ = "0.2.0"
+__version__ = "0.2.1"
