@@ -59,8 +59,8 @@ RECORD_LAYOUT = ([("base", n) for n in [
     "forecast_year", "forecast_month", "is_private"] + OBJECTIVES]
     + [("group", g) for g in CATEGORY_GROUPS])
 
-# Names used by the stored manifests of the source project, and the names this
-# package gives the same features.
+# Names used in the stored feature manifests (the feature_manifest table), and
+# the names this package gives the same features.
 STORED_NAMES = {
     "Trimestre": "review_quarter",
     "Resultado": "won",

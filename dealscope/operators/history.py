@@ -63,7 +63,7 @@ def outcome_label(df: DataFrame) -> DataFrame:
 def clean_history(df: DataFrame) -> DataFrame:
     """Resolved, deduplicated rows without instalments, outcome trimmed, ``won`` added.
 
-    The order matters and follows the source process: deduplicate resolved rows
+    The order matters and is part of the definition: deduplicate resolved rows
     first, then drop rows whose *untrimmed* outcome is the instalment code, then
     trim and label.  A padded instalment code therefore survives and counts as lost.
     """

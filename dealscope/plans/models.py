@@ -26,8 +26,9 @@ from dealscope.session import data_key, job_dir
 from dealscope.sources.sinks import commit_table, read_current
 from dealscope.sources.tables import manifests, requests, reviews
 
-# Names excluded from feature selection: identifiers, labels and bookkeeping
-# columns of the source project, plus any name containing a client or manager field.
+# Names excluded from feature selection, as spelled in the stored manifests:
+# identifiers, labels and bookkeeping columns, plus any name containing a
+# client or manager field.
 EXCLUDED_FEATURES = ["Cliente", "Set", "Gerente_Negocio", "Data_Cadencia", "Id_ON", "Id_Cadencia",
                      "CnpjCpf", "Cargo", "IdGerente", "Resultado", "ResultadoArea",
                      "Total_Venda_Final", "Age"]
