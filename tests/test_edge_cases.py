@@ -20,7 +20,7 @@ HISTORY_SCHEMA = ("row_id long, deal_id long, cadence_id long, cadence_ts timest
 
 
 def history(spark):
-    """A small history: all rows share one forecast date; only row 8 lacks a close date."""
+    """A small history made up for the test: one forecast date; only row 8 lacks a close date."""
     f = dt.datetime(2018, 6, 1)
     o = dt.datetime(2018, 7, 1)
     y17, y18 = dt.datetime(2017, 3, 1), dt.datetime(2018, 3, 1)
@@ -76,6 +76,7 @@ def test_outcome_codes(spark):
 
 
 def test_text_parts(spark):
+    # business and sales units made up for the test
     df = spark.createDataFrame([("SERVIÇOS - Pós-Venda", "Recife (Privado)"),
                                 ("HARDWARE", "Recife (privado)"),
                                 (None, None)], "bu string, su string")
@@ -93,6 +94,7 @@ def test_keyword_flags(spark):
     assert sum(got[0].values()) == 1 and got[0]["obj_seguranca"] == 1
     assert sum(got[1].values()) == 0
     assert set(got[2].values()) == {1}
+    # client names made up for the test
     names = spark.createDataFrame([("Secretaria do Estado",), ("Delta Comércio",), (None,)], "c string")
     cli = client_flag_columns("c")
     rows = [r.asDict() for r in names.select(*[c.alias(n) for n, c in cli.items()]).collect()]
