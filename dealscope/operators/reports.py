@@ -109,13 +109,27 @@ def objective_keyword_win_rates(cleaned: DataFrame) -> DataFrame:
             .withColumn("win_rate", F.try_divide(F.col("won_rows").cast("double"), F.col("rows"))))
 
 
-def duplicate_review_report(df: DataFrame) -> DataFrame:
+# Free-text columns that may be tens of kilobytes per row.
+LONG_TEXT_COLUMNS = ("last_note", "objectives")
+
+
+def duplicate_review_report(df: DataFrame, digest_columns=LONG_TEXT_COLUMNS) -> DataFrame:
     """Deals whose history holds exact repeats or repeated (review, area) pairs.
 
     Exact repeats compare every column except row_id; grouping keys treat null
-    as equal to null and NaN as equal to NaN.
+    as equal to null and NaN as equal to NaN.  Long free-text columns enter the
+    grouping key as their SHA-256 digest and length instead of their text, so
+    the shuffle carries a few dozen bytes per row for them rather than the notes
+    themselves.
     """
-    content = [c for c in df.columns if c != "row_id"]
+    content = []
+    for c in df.columns:
+        if c == "row_id":
+            continue
+        if c in digest_columns:
+            content += [F.sha2(F.col(c), 256).alias(f"_{c}_sha"), F.length(c).alias(f"_{c}_len")]
+        else:
+            content.append(F.col(c))
     per_content = df.groupBy(*content).agg(F.count(F.lit(1)).alias("_n"))
     exact = per_content.groupBy("deal_id").agg(F.sum("_n").alias("rows"),
                                                F.count(F.lit(1)).alias("_contents"))
