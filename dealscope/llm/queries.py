@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealscope.llm import packing, quality, search, sharding, token_counts, token_files
+from dealscope.llm import near_duplicates, packing, quality, search, sharding, token_counts, token_files, word_table
 from dealscope.session import work_dir
 
 
@@ -29,6 +29,21 @@ def document_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return token_counts.token_counts(_table(spark, sf_dir, "documents"), _tokenizer("byte_bpe_50k.json"), 512)
 
 
+def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The class of exact and near copies that each document belongs to, named by its smallest id."""
+    docs = _table(spark, sf_dir, "documents").select("doc_id", "text")
+    groups = near_duplicates.near_duplicate_groups(docs).drop("text").checkpoint()
+    classes = groups.groupBy("group_key").agg(F.min("doc_id").alias("class_id"), F.count(F.lit(1)).alias("class_size"))
+    return groups.join(classes, "group_key").select("doc_id", "class_id", "class_size", "n_links")
+
+
+def coded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Digests of each document's token ids and of the text they decode to."""
+    coded = word_table.code_texts(_table(spark, sf_dir, "documents"), _tokenizer("word_bpe_49k.json"))
+    return coded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
 def similar_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The five nearest embeddings of every fiftieth embedding."""
     return search.nearest(_table(spark, sf_dir, "embeddings"), F.col("vec_id") % 50 == 0, 5)

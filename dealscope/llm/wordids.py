@@ -28,10 +28,11 @@ class WordIds:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.known: dict[bytes, bytes] = {}
-        apart = self._look_up([b" of\t\r\n\x0b\x0c the ", b"of", b"the"])
+        apart = self.look_up([b" of\t\r\n\x0b\x0c the ", b"of", b"the"])
         self.by_word = apart[0] == apart[1] + apart[2]
 
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
+    def look_up(self, words: list[bytes]) -> list[bytes]:
+        """The ids of each word, asked of the tokenizer."""
         texts = [w.decode("utf-8", "replace") for w in words]
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, IDS).tobytes() for e in found]
@@ -39,13 +40,13 @@ class WordIds:
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each text, without begin, end or other added tokens."""
         if not self.by_word:
-            return self._look_up(texts)
+            return self.look_up(texts)
         split = [t.split() for t in texts]  # bytes.split() knows ASCII white space only
         new = list(set().union(*split) - self.known.keys())
         if len(self.known) + len(new) > KEPT_WORDS:
             self.known = {}
             new = list(set().union(*split))
-        self.known.update(zip(new, self._look_up(new)))
+        self.known.update(zip(new, self.look_up(new)))
         ids = [b"".join(map(self.known.__getitem__, words)) for words in split]
         for word in new:
             if len(word) > LONG_WORD:
