@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -50,6 +51,27 @@ def repeated_lines(text: bytes) -> int:
     return len(lines) - len(set(lines))
 
 
+STATISTICS = {"n_words": "long", "word_chars": "long", "n_symbols": "long", "n_dup_lines": "long",
+              "n_repeat_words": "long", "base_failed": "boolean", "ratio": "double",
+              "odd_chunks": "int", "n_chunks": "int", "kept": "boolean"}
+
+
+def judge(text: str | None, packed: Callable[[bytes], bytes]) -> tuple:
+    """The values of ``STATISTICS`` for a text; ``packed`` compresses."""
+    text = text or ""
+    data = text.encode("utf-8", "replace")
+    words = data.split()  # at ASCII white space, as bytes
+    n, repeats = len(words), repeated_words(words)
+    failed = n < 50 or 100 * repeats > 50 * n
+    cuts = [*range(0, max(len(data) - CHUNK // 2, 1), CHUNK), len(data)]
+    chunks = [data[a:b] for a, b in zip(cuts, cuts[1:])] if data else []
+    odd = sum(outside(len(c), len(packed(c))) for c in chunks)
+    size = len(packed(data)) if data else 0
+    kept = not failed and not outside(len(data), size) and 2 * odd < len(chunks)
+    return (n, len(text) - sum(map(text.count, " \t\n\v\f\r")), len(SYMBOLS.findall(text)), repeated_lines(data),
+            repeats, failed, len(data) / size if size else None, odd, len(chunks), kept)
+
+
 def quality_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Statistics and verdict for each document.
 
@@ -62,36 +84,32 @@ def quality_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     rejected; its ratio is null.
     """
 
-    def judge(batches):
+
+    def statistics(batches):
         import pyarrow as pa
         import zstandard
 
         packed = zstandard.ZstdCompressor(level=3).compress
+        types = {"long": pa.int64(), "boolean": pa.bool_(), "double": pa.float64(), "int": pa.int32()}
         for batch in slices(batches, "text"):
-            rows = []
-            for text in batch["text"].to_pylist():
-                data = (text or "").encode("utf-8", "replace")
-                words = data.split()  # at ASCII white space, as bytes
-                n, repeats = len(words), repeated_words(words)
-                failed = n < 50 or 100 * repeats > 50 * n
-                cuts = [*range(0, max(len(data) - CHUNK // 2, 1), CHUNK), len(data)]
-                chunks = [data[a:b] for a, b in zip(cuts, cuts[1:])] if data else []
-                odd = sum(outside(len(c), len(packed(c))) for c in chunks)
-                size = len(packed(data)) if data else 0
-                kept = not failed and not outside(len(data), size) and 2 * odd < len(chunks)
-                rows.append((n, len(text or "") - sum(map((text or "").count, " \t\n\v\f\r")),
-                             len(SYMBOLS.findall(text or "")), repeated_lines(data), repeats,
-                             failed, len(data) / size if size else None, odd, len(chunks), kept))
-            columns = [pa.array(c, t) for c, t in zip(zip(*rows), (
-                *[pa.int64()] * 5, pa.bool_(), pa.float64(), pa.int32(), pa.int32(), pa.bool_()))]
-            yield pa.record_batch([batch["doc_id"], *columns], ["doc_id", *NAMES])
+            columns = zip(*(judge(t, packed) for t in batch["text"].to_pylist()))
+            yield pa.record_batch([batch["doc_id"], *(pa.array(c, types[t]) for c, t in zip(columns, STATISTICS.values()))],
+                                  ["doc_id", *STATISTICS])
 
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     kind = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(judge, f"doc_id {kind}, n_words long, word_chars long, n_symbols long, "
-                           "n_dup_lines long, n_repeat_words long, base_failed boolean, "
-                           "ratio double, odd_chunks int, n_chunks int, kept boolean")
+    return rows.mapInArrow(statistics, f"doc_id {kind}, " + ", ".join(f"{c} {t}" for c, t in STATISTICS.items()))
+
 
+def keep_good(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose text ``quality_rules`` keeps, with all their columns."""
+
+    def good(batches):
+        import pyarrow as pa
+        import zstandard
+
+        packed = zstandard.ZstdCompressor(level=3).compress
+        for batch in slices(batches, text_col):
+            yield batch.filter(pa.array([judge(t, packed)[-1] for t in batch[text_col].to_pylist()], pa.bool_()))
 
-NAMES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-         "ratio", "odd_chunks", "n_chunks", "kept")
+    return docs.mapInArrow(good, docs.schema)

@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealscope.llm import near_duplicates, packing, quality, search, sharding, token_counts, token_files, word_table
+from dealscope.llm import near_duplicates, packing, passages, quality, search, sharding, token_counts, token_files, word_table
 from dealscope.session import work_dir
 
 
@@ -37,6 +37,11 @@ def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return groups.join(classes, "group_key").select("doc_id", "class_id", "class_size", "n_links")
 
 
+def shared_document_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Passages of 50 or more words that a document shares with another."""
+    return passages.shared_passages(_table(spark, sf_dir, "documents"))
+
+
 def coded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Digests of each document's token ids and of the text they decode to."""
     coded = word_table.code_texts(_table(spark, sf_dir, "documents"), _tokenizer("word_bpe_49k.json"))
