@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealscope.llm import near_duplicates, packing, passages, quality, search, sharding, token_counts, token_files, word_table
+from dealscope.llm import near_duplicates, packing, passages, quality, repeats, search, sharding, token_counts, token_files, word_table
 from dealscope.session import work_dir
 
 
@@ -42,6 +42,13 @@ def shared_document_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     return passages.shared_passages(_table(spark, sf_dir, "documents"))
 
 
+def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of each document once every repeated string of 400 bytes is removed."""
+    left = repeats.remove_repeats(_table(spark, sf_dir, "documents"))
+    return left.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+                       "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def coded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Digests of each document's token ids and of the text they decode to."""
     coded = word_table.code_texts(_table(spark, sf_dir, "documents"), _tokenizer("word_bpe_49k.json"))
