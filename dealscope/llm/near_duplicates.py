@@ -111,7 +111,7 @@ def near_duplicate_links(texts: DataFrame) -> DataFrame:
     return both.mapInArrow(verify, "a string, b string, similarity double").where(F.col("similarity") >= SIMILARITY)
 
 
-def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """Put each document into the group of its exact and near copies.
 
     Texts are near copies if at least 0.8 of their five-word shingles, in order and
@@ -135,7 +135,7 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     Returns the columns of ``docs``.  Null ids are kept only if the group has no other.
     """
-    groups = near_duplicate_groups(docs.select(id_col, text_col), id_col, text_col)
+    groups = near_duplicate_groups(docs.select(id_col, text_col), text_col)
     kept = (groups.groupBy("group_key")
             .agg(F.min(F.struct(F.col(id_col).isNull(), F.col(id_col).alias("id"), "text_key")).alias("k"))
             .select(F.col("k.id").alias("_id"), F.col("k.text_key").alias("_key")))

@@ -128,9 +128,10 @@ def pack(pieces: DataFrame, tasks: int, capacity: int = 2048) -> DataFrame:
         import pyarrow as pa
         from pyspark import TaskContext
 
-        table = pa.Table.from_batches(list(batches))
-        if not table.num_rows:
+        table = [b for b in batches if b.num_rows]
+        if not table:
             return
+        table = pa.Table.from_batches(table)
         order = [("length", "descending")] + [(c, "ascending") for c in ("doc_id", "start") if c in spare]
         table = table.sort_by(order)
         sequence, offset = best_fit_decreasing(table["length"].to_numpy(), capacity)

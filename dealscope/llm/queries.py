@@ -33,7 +33,7 @@ def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The class of exact and near copies that each document belongs to, named by its smallest id."""
     docs = _table(spark, sf_dir, "documents").select("doc_id", "text")
     groups = near_duplicates.near_duplicate_groups(docs).drop("text").checkpoint()
-    classes = groups.groupBy("group_key").agg(F.min("doc_id").alias("class_id"), F.count(F.lit(1)).alias("class_size"))
+    classes = groups.groupBy("group_key").agg(F.min("doc_id").alias("class_id"), F.count(F.lit(1)).alias("class_size")).checkpoint()
     return groups.join(classes, "group_key").select("doc_id", "class_id", "class_size", "n_links")
 
 
