@@ -10,6 +10,8 @@ from dealscope.functions.labels import col
 MICROS_PER_DAY = 86_400_000_000
 # Spreadsheet day number of 1970-01-01.
 SERIAL_EPOCH_DAY = 25569
+# Spreadsheet day number of 9999-12-31, the last there is.
+SERIAL_LAST_DAY = 2958465
 
 
 def quarter_of(ts: str | Column) -> Column:
@@ -38,12 +40,13 @@ def serial_day_to_timestamp(text: str | Column) -> Column:
     """Spreadsheet day number written as text to a timestamp without zone.
 
     Day 25569 is 1970-01-01; the fraction is the time of day, rounded to the
-    nearest millisecond.  Text that is not digits with an optional '.' fraction
-    gives null.
+    nearest millisecond.  Text that is not digits with an optional '.' fraction,
+    and a day after the year 9999, give null.
     """
     trimmed = F.trim(col(text))
-    is_number = trimmed.rlike(r"^[0-9]+(\.[0-9]+)?$")
-    days = trimmed.try_cast("decimal(30,12)")
+    is_number = trimmed.rlike(r"^[0-9]+(\.[0-9]+)?\z")
+    number = trimmed.try_cast("decimal(30,12)")
+    days = F.when(number < SERIAL_LAST_DAY + 1, number)
     millis = F.round((days - F.lit(SERIAL_EPOCH_DAY)) * F.lit(86_400_000), 0).try_cast("long")
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     return F.when(is_number, F.timestamp_add("MILLISECOND", millis, epoch))
@@ -51,9 +54,9 @@ def serial_day_to_timestamp(text: str | Column) -> Column:
 
 # Accepted text layouts: (pattern, replacement giving 'yyyy-MM-dd HH:mm:ss').
 TEXT_DATE_LAYOUTS = [
-    (r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$", "$1-$2-$3 $4:$5:$6"),
-    (r"^(\d{2})/(\d{2})/(\d{4})$", "$3-$2-$1 00:00:00"),
-    (r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2})$", "$3-$2-$1 $4:$5:00"),
+    (r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})\z", "$1-$2-$3 $4:$5:$6"),
+    (r"^(\d{2})/(\d{2})/(\d{4})\z", "$3-$2-$1 00:00:00"),
+    (r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2})\z", "$3-$2-$1 $4:$5:00"),
 ]
 
 

@@ -140,7 +140,7 @@ def train_timing(reviews: DataFrame, threshold: int = S.DEFAULT_THRESHOLD,
 def stored_manifest(spark: SparkSession, data_dir: str, model: str) -> list[str]:
     """A stored manifest in this package's feature names, in position order."""
     rows = (manifests(spark, data_dir).where(F.col("model") == model)
-            .select("position", "name").distinct().orderBy("position").limit(10000).collect())
+            .select("position", "name").distinct().orderBy("position").collect())
     return [translate_stored_name(r["name"]) for r in rows]
 
 

@@ -2,11 +2,11 @@
 
 A vocabulary is the sorted list of distinct non-null values of a column, fitted
 once (on training rows for models) and reused for every later batch, so a batch
-that happens to hold one value still encodes it the same way.  Vocabularies are
-small by nature here (tens of levels); ``fit_levels`` refuses a column with more
-than ``max_levels`` values instead of silently collecting an unbounded list on
-the driver.  High-cardinality keys such as clients use ``client_codes`` instead,
-which numbers values with a distributed ranking and joins the codes back.
+that happens to hold one value still encodes it the same way.  ``level_positions``
+keeps vocabularies as a table that rows are joined with, whatever their size.
+Models need the names of their inputs, so ``fit_levels`` and ``fit_vocabularies``
+bring the levels of their few categorical inputs to the driver.  Keys such as
+clients use ``client_codes``, which numbers values with a distributed ranking.
 """
 
 from __future__ import annotations
@@ -14,48 +14,55 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml.feature import OneHotEncoder, StringIndexer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealscope.operators.groups import null_safe_join
 from dealscope.operators.ordering import global_rank
 
-MAX_LEVELS = 2000
 MIN_CODE_BITS = 11
 
 
-class TooManyLevels(ValueError):
-    """Raised when a column has more distinct values than a vocabulary may hold."""
-
-
-def fit_levels(df: DataFrame, column: str | Column, max_levels: int = MAX_LEVELS) -> list[str]:
+def fit_levels(df: DataFrame, column: str | Column) -> list[str]:
     """Distinct non-null values of ``column`` sorted by code point."""
     c = F.col(column) if isinstance(column, str) else column
-    values = (df.select(c.alias("v")).where(F.col("v").isNotNull()).distinct()
-              .limit(max_levels + 1).collect())
-    if len(values) > max_levels:
-        raise TooManyLevels(f"{column} has more than {max_levels} distinct values")
-    return sorted(r["v"] for r in values)
-
-
-def fit_vocabularies(df: DataFrame, columns: Sequence[str],
-                     max_levels: int = MAX_LEVELS) -> dict[str, list[str]]:
-    """Fit one vocabulary per column in a single pass over ``df``."""
-    per_column = [df.select(F.lit(name).alias("column"), F.col(name).cast("string").alias("value"))
-                  for name in columns]
-    union = per_column[0]
-    for part in per_column[1:]:
-        union = union.unionByName(part)
-    rows = (union.where(F.col("value").isNotNull()).distinct()
-            .limit(max_levels * len(columns) + 1).collect())
+    return sorted(r["v"] for r in df.select(c.alias("v")).where(F.col("v").isNotNull()).distinct().collect())
+
+
+def _column_values(df: DataFrame, columns: Sequence[str], *keep: str) -> DataFrame:
+    """One row per row of ``df`` and column: ``source_column`` and its ``value`` as text."""
+    pairs = F.array(*[F.struct(F.lit(name).alias("source_column"), F.col(name).cast("string").alias("value"))
+                      for name in columns])
+    return df.select(*keep, F.explode(pairs).alias("_pair")).select(*keep, "_pair.*")
+
+
+def level_positions(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The vocabularies of ``columns`` as a table.
+
+    One row per ``source_column`` and ``value`` with its 0-based ``value_position``
+    in sorted order and the vocabulary's ``width``.
+    """
+    levels = _column_values(df, columns).where("value IS NOT NULL").distinct()
+    own = Window.partitionBy("source_column")
+    return levels.select("*", (F.row_number().over(own.orderBy("value")) - 1).alias("value_position"),
+                         F.count(F.lit(1)).over(own).cast("int").alias("width"))
+
+
+def hot_positions(df: DataFrame, columns: Sequence[str], levels: DataFrame) -> DataFrame:
+    """Per ``row_id`` and column: the width of its vocabulary and the value's place in it (null if none)."""
+    values = _column_values(df, columns, "row_id")
+    widths = levels.groupBy("source_column").agg(F.first("width").alias("width"))
+    return (values.join(levels.drop("width"), ["source_column", "value"], "left")
+            .join(widths, "source_column", "left")
+            .select("row_id", "source_column", F.coalesce("width", F.lit(0)).alias("width"), "value_position"))
+
+
+def fit_vocabularies(df: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
+    """One sorted vocabulary per column, in a single pass over ``df``."""
     vocab: dict[str, list[str]] = {name: [] for name in columns}
-    for r in rows:
-        vocab[r["column"]].append(r["value"])
-    for name, values in vocab.items():
-        if len(values) > max_levels:
-            raise TooManyLevels(f"{name} has more than {max_levels} distinct values")
-        values.sort()
-    return vocab
+    for column, value in _column_values(df, columns).where("value IS NOT NULL").distinct().collect():
+        vocab[column].append(value)
+    return {name: sorted(values) for name, values in vocab.items()}
 
 
 def index_in(levels: Sequence[str], column: str | Column) -> Column:
@@ -67,13 +74,6 @@ def index_in(levels: Sequence[str], column: str | Column) -> Column:
     return F.when(pos > 0, pos - 1)
 
 
-def indicator_columns(levels: Sequence[str], column: str | Column,
-                      prefix: str) -> dict[str, Column]:
-    """One 0/1 column ``<prefix>_<value>`` per level; null and unseen values give all zeros."""
-    c = F.col(column) if isinstance(column, str) else column
-    return {f"{prefix}_{v}": F.coalesce((c == F.lit(v)).cast("int"), F.lit(0)) for v in levels}
-
-
 def manager_indexer(df: DataFrame, column: str = "manager",
                     handle_invalid: str = "error") -> StringIndexer:
     """A sorted-order StringIndexer; with ``error`` an unseen value fails at transform."""

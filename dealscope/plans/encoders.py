@@ -59,12 +59,7 @@ def categorical_frame(df: DataFrame) -> DataFrame:
 def one_hot_auto(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per row and categorical column: vocabulary width and the value's hot position."""
     cats = categorical_frame(reviews(spark, data_dir))
-    vocab = E.fit_vocabularies(cats, FT.CATEGORICAL_COLUMNS)
-    entries = [F.struct(F.lit(c).alias("source_column"),
-                        F.lit(len(vocab[c])).cast("int").alias("width"),
-                        E.index_in(vocab[c], c).alias("value_position"))
-               for c in FT.CATEGORICAL_COLUMNS]
-    return cats.select("row_id", F.inline(F.array(*entries)))
+    return E.hot_positions(cats, FT.CATEGORICAL_COLUMNS, E.level_positions(cats, FT.CATEGORICAL_COLUMNS))
 
 
 def _one_hot_sql() -> str:

@@ -12,7 +12,7 @@ from dealscope.functions.text import (OBJECTIVE_KEYWORDS, business_unit_parts,
                                       client_flag_columns, objective_flag_columns,
                                       sales_unit_parts)
 from dealscope.operators import features as FT
-from dealscope.operators.encoders import fit_levels
+from dealscope.operators.encoders import fit_levels, hot_positions, level_positions
 from dealscope.plans.sql import trim
 from dealscope.sources.tables import exports, reviews
 
@@ -191,7 +191,8 @@ def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def focus_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank of the focus value among the table's sorted distinct values."""
     df = reviews(spark, data_dir).select("row_id", "focus")
-    return FT.with_focus_index(df, fit_levels(df, "focus")).select("row_id", "focus_index")
+    return hot_positions(df, ["focus"], level_positions(df, ["focus"])).select(
+        "row_id", F.col("value_position").alias("focus_index"))
 
 
 FOCUS_INDEX_SQL = """

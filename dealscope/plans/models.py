@@ -427,7 +427,7 @@ def feature_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     translated = name
     for prefix, ours in reversed(list(STORED_PREFIXES.items())):
         translated = F.when(name.startswith(prefix),
-                            F.concat(F.lit(ours), F.substring(name, len(prefix) + 1, 1 << 20))) \
+                            F.concat(F.lit(ours), F.substr(name, F.lit(len(prefix) + 1)))) \
             .otherwise(translated)
     mapping = F.create_map(*[F.lit(x) for pair in STORED_NAMES.items() for x in pair])
     feature = F.coalesce(F.element_at(mapping, name), translated)

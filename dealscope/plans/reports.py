@@ -141,7 +141,7 @@ def review_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     violations = R.quality_violations(df)
     base = job_dir(spark, data_dir, "review_quality", "quarantine")
     commit_table(violations, base, data_key(data_dir), partition_by=["rule"])
-    return R.quality_counts(read_current(spark, base))
+    return R.quality_counts(read_current(spark, base, violations.schema))
 
 
 def seller_probability_calibration(spark: SparkSession, data_dir: str) -> DataFrame:

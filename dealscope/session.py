@@ -59,14 +59,22 @@ def work_dir(spark: SparkSession) -> str:
 
 
 def data_key(data_dir: str) -> str:
-    """Stable short key for a data folder, used to keep derived artefacts apart."""
+    """Short key for a data folder's files, used to keep derived artefacts apart.
+
+    It changes whenever a file comes, goes, or gets another size or time, in any
+    store that Spark can reach.
+    """
     from dealscope import __version__
     parts = [__version__, os.path.abspath(data_dir) if "://" not in data_dir else data_dir]
-    if os.path.isdir(data_dir):
-        for name in sorted(os.listdir(data_dir)):
-            path = os.path.join(data_dir, name)
-            stat = os.stat(path)
-            parts.append(f"{name}:{stat.st_size}:{int(stat.st_mtime)}")
+    context = SparkSession.active().sparkContext
+    folder = context._jvm.org.apache.hadoop.fs.Path(data_dir)
+    store = folder.getFileSystem(context._jsc.hadoopConfiguration())
+    if store.exists(folder):
+        files, found = store.listFiles(folder, True), []
+        while files.hasNext():
+            status = files.next()
+            found.append(f"{status.getPath()}:{status.getLen()}:{status.getModificationTime()}")
+        parts += sorted(found)
     return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
 
 

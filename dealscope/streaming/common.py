@@ -11,12 +11,11 @@ from dealscope.sources.tables import SCHEMAS
 
 def table_stream(spark: SparkSession, folder: str, table: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream of the Parquet files of ``table`` in ``folder`` (``<table>*.parquet``)."""
-    reader = (spark.readStream.schema(SCHEMAS[table])
-              .option("pathGlobFilter", f"{table}*.parquet"))
+    """Stream of ``table`` in ``folder``: files or folders of files named ``<table>*.parquet``."""
+    reader = spark.readStream.schema(SCHEMAS[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{table}*.parquet")
 
 
 def run_available(stream: DataFrame, checkpoint: str,
