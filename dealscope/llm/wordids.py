@@ -13,7 +13,7 @@ from functools import lru_cache
 import numpy as np
 
 IDS = np.dtype("<u4")  # token ids as they are hashed, stored and exchanged
-KEPT_WORDS = 600_000  # words a worker remembers, about 120 MB
+KEPT_WORDS = 500_000  # words a worker remembers, about 100 MB
 LONG_WORD = 80  # bytes; longer ones hardly ever come again
 
 
@@ -68,7 +68,7 @@ def as_bytes(column) -> list[bytes]:
                                           else pa.large_binary()).to_pylist()]
 
 
-def slices(batches, column: str, most: int = 8 << 20):
+def slices(batches, column: str, most: int = 4 << 20):
     """Cut Arrow batches into runs of rows whose ``column`` holds about ``most`` bytes at most."""
     import pyarrow.compute as pc
 
