@@ -42,10 +42,10 @@ class WordIds:
         if not self.by_word:
             return self.look_up(texts)
         split = [t.split() for t in texts]  # bytes.split() knows ASCII white space only
-        new = list(set().union(*split) - self.known.keys())
-        if len(self.known) + len(new) > KEPT_WORDS:
-            self.known = {}
-            new = list(set().union(*split))
+        words = set().union(*split)
+        new = list(words - self.known.keys())
+        if len(self.known) + len(new) > KEPT_WORDS:  # the words at hand are mostly the common ones
+            self.known = {w: self.known[w] for w in words & self.known.keys()}
         self.known.update(zip(new, self.look_up(new)))
         ids = [b"".join(map(self.known.__getitem__, words)) for words in split]
         for word in new:
