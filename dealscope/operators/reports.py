@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealscope.functions.dates import floor_days_between, quarter_of
-from dealscope.functions.labels import KNOWN_CODES, rtrim_whitespace, won_flag
+from dealscope.functions.labels import KNOWN_CODES, probability_stage, rtrim_whitespace, won_flag
 from dealscope.functions.text import OBJECTIVE_KEYWORDS, objective_flag_columns
 from dealscope.operators.groups import first_per_group
 from dealscope.operators.labels import closed_pairs
@@ -244,3 +244,29 @@ def manager_forecast_accuracy(cleaned: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("won_deals"),
                  F.sum("on_first_forecast").cast("long").alias("closed_in_first_forecast"))
             .withColumn("share", F.col("closed_in_first_forecast") / F.col("won_deals")))
+
+
+def stage_transitions(df: DataFrame, eps: float = 0.7) -> DataFrame:
+    """Moves between probability stages from each review of a deal to its next, per quarter.
+
+    A review is final when any of its rows reaches ``eps``; a move belongs to the
+    quarter of the later review's first date.  Every quarter with a move has all
+    four pairs of stages, with the number of moves and of deals making them.
+    """
+    stages = ("Comeco", "Final")
+    reviews = df.groupBy("deal_id", "cadence_id").agg(
+        F.max(probability_stage("seller_probability", eps)).alias("to_stage"),  # 'Final' sorts last
+        F.min("cadence_ts").alias("ts"))
+    earlier = F.lag("to_stage").over(Window.partitionBy("deal_id").orderBy("cadence_id"))
+    per_deal = (reviews.withColumn("from_stage", earlier).where("from_stage IS NOT NULL")
+                .groupBy(F.year("ts").alias("year"), F.quarter("ts").alias("quarter"),
+                         "from_stage", "to_stage", "deal_id").agg(F.count(F.lit(1)).alias("n")))
+    cells = []
+    for a in stages:
+        for b in stages:
+            here = (F.col("from_stage") == a) & (F.col("to_stage") == b)
+            cells.append(F.struct(F.lit(a).alias("from_stage"), F.lit(b).alias("to_stage"),
+                                  F.sum(F.when(here, F.col("n")).otherwise(0)).alias("transitions"),
+                                  F.count_if(here).alias("deals")))
+    return (per_deal.groupBy("year", "quarter").agg(F.array(*cells).alias("cells"))
+            .select("year", "quarter", F.inline("cells")))

@@ -233,3 +233,23 @@ p AS (SELECT DISTINCT manager, deal_id FROM cleaned WHERE manager IS NOT NULL)
 SELECT manager, count(*), sum(CASE WHEN quarter(f) = quarter(o) THEN 1 ELSE 0 END),
        sum(CASE WHEN quarter(f) = quarter(o) THEN 1 ELSE 0 END) / count(*)
 FROM p JOIN d USING (deal_id) WHERE w = 1 GROUP BY manager"""
+
+
+def stage_transition_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per quarter, the deals moving between probability stages from one review to the next."""
+    df = reviews(spark, data_dir).select("deal_id", "cadence_id", "cadence_ts", "seller_probability")
+    return R.stage_transitions(df)
+
+
+STAGE_TRANSITION_MATRIX_SQL = """
+WITH r AS (SELECT deal_id, cadence_id, min(cadence_ts) ts,
+                  CASE WHEN bool_or(coalesce(NOT isnan(seller_probability) AND seller_probability >= 0.7, false))
+                       THEN 'Final' ELSE 'Comeco' END st
+           FROM deal_reviews GROUP BY ALL),
+m AS (SELECT deal_id, year(ts) y, quarter(ts) q, st t,
+             lag(st) OVER (PARTITION BY deal_id ORDER BY cadence_id) f FROM r),
+s(n) AS (VALUES ('Comeco'), ('Final')),
+g AS (SELECT DISTINCT y, q, a.n f, b.n t FROM m, s a, s b WHERE m.f IS NOT NULL)
+SELECT CAST(g.y AS INTEGER), CAST(g.q AS INTEGER), g.f, g.t, count(m.deal_id), count(DISTINCT m.deal_id)
+FROM g LEFT JOIN m ON g.y IS NOT DISTINCT FROM m.y AND g.q IS NOT DISTINCT FROM m.q AND g.f = m.f AND g.t = m.t
+GROUP BY ALL"""

@@ -16,6 +16,7 @@ JOBS = [
     (RP.objective_keyword_win_rates, RP.OBJECTIVE_KEYWORD_WIN_RATES_SQL),
     (RP.unit_city_win_rates, RP.UNIT_CITY_WIN_RATES_SQL),
     (RP.seller_probability_calibration, RP.SELLER_PROBABILITY_CALIBRATION_SQL),
+    (RP.stage_transition_matrix, RP.STAGE_TRANSITION_MATRIX_SQL),
     (RP.deal_cycle_days, RP.DEAL_CYCLE_DAYS_SQL),
     (RP.pipeline_value_by_stage, RP.PIPELINE_VALUE_BY_STAGE_SQL),
     (RP.manager_forecast_accuracy, RP.MANAGER_FORECAST_ACCURACY_SQL),
