@@ -6,6 +6,7 @@ import hashlib
 import os
 import tempfile
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 # Settings that suit every job in the package: adaptive execution re-plans joins
@@ -66,7 +67,7 @@ def data_key(data_dir: str) -> str:
     """
     from dealscope import __version__
     parts = [__version__, os.path.abspath(data_dir) if "://" not in data_dir else data_dir]
-    context = SparkSession.active().sparkContext
+    context = SparkContext.getOrCreate()  # the running one, from any thread
     folder = context._jvm.org.apache.hadoop.fs.Path(data_dir)
     store = folder.getFileSystem(context._jsc.hadoopConfiguration())
     if store.exists(folder):
