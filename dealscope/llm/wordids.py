@@ -8,6 +8,7 @@ words it has met and calls the tokenizer for new ones only.
 from __future__ import annotations
 
 import os
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -15,6 +16,13 @@ import numpy as np
 IDS = np.dtype("<u4")  # token ids as they are hashed, stored and exchanged
 KEPT_WORDS = 500_000  # words a worker remembers, about 100 MB
 LONG_WORD = 80  # bytes; longer ones hardly ever come again
+WORDS_A_CALL = 256  # words given to the tokenizer at once
+MARK = "|"  # stands between them
+
+# Small letters that no normalizer changes, and the punctuation that may follow them.
+PLAIN_WORD = re.compile(r"([a-zß-öø-ÿ]+)([!-/:-@\[-`{-~]*)")
+# What a tokenizer must do with plain words for its own splitting to be left out.
+SAMPLE = ["of", "the", "naïve", "straße", "àøÿ", "xqzjw"]
 
 
 class WordIds:
@@ -27,20 +35,58 @@ class WordIds:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.added = [t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[bytes, bytes] = {}
-        apart = self.look_up([b" of\t\r\n\x0b\x0c the ", b"of", b"the"])
-        self.by_word = apart[0] == apart[1] + apart[2]
+        self.by_word = self._adds_up(" of\t\r\n\x0b\x0c the ", "of", "the")
+        self.any_case = self._adds_up("The OF", "the", "of")
+        self.mark = self._ids([MARK])[0]
+        self.merges = self._without_splitting(path)
+
+    def _ids(self, texts: list[str], tokenizer=None) -> list[bytes]:
+        found = (tokenizer or self.tokenizer).encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(e.ids, IDS).tobytes() for e in found]
+
+    def _adds_up(self, text: str, *parts: str) -> bool:
+        whole, *ids = self._ids([text, *parts])
+        return whole == b"".join(ids)
+
+    def _without_splitting(self, path: str):
+        """The tokenizer's merges alone, which take half its time; None if it treats plain words otherwise."""
+        from tokenizers import Tokenizer, normalizers, pre_tokenizers
+
+        merges = Tokenizer.from_file(path)
+        merges.normalizer = normalizers.Sequence([])
+        merges.pre_tokenizer = pre_tokenizers.Sequence([
+            pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+        agree = (self.by_word and self.any_case and len(self.mark) == IDS.itemsize
+                 and self._ids([MARK, *SAMPLE]) == self._ids([MARK, *SAMPLE], merges)
+                 and all(self._adds_up(word + end, word, end) for word in SAMPLE for end in (",", "'", "...", "!)")))
+        return merges if agree else None
 
     def look_up(self, words: list[bytes]) -> list[bytes]:
         """The ids of each word, asked of the tokenizer."""
         texts = [w.decode("utf-8", "replace") for w in words]
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, IDS).tobytes() for e in found]
+        if not self.merges:
+            return self._ids(texts)
+        parts = [PLAIN_WORD.fullmatch(t.lower()) for t in texts]
+        plain = list({p[1] for p in parts if p})
+        other = list({p[2] for p in parts if p} | {t for t, p in zip(texts, parts) if not p})
+        ids = dict(zip(other, self._ids(other)))
+        for i in range(0, len(plain), WORDS_A_CALL):
+            some = plain[i:i + WORDS_A_CALL]
+            row = self._ids([f" {MARK} ".join(some)], self.merges)[0]
+            marks = np.flatnonzero(np.frombuffer(row, IDS) == np.frombuffer(self.mark, IDS)) * IDS.itemsize
+            ids.update(zip(some, (row[a:b] for a, b in zip([0, *(marks + IDS.itemsize).tolist()],
+                                                           [*marks.tolist(), len(row)])), strict=True))
+        return [ids[p[1]] + ids[p[2]] if p else ids[t] for t, p in zip(texts, parts)]
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each text, without begin, end or other added tokens."""
         if not self.by_word:
             return self.look_up(texts)
+        if self.any_case:  # but added tokens count in their own spelling only
+            small = [t.lower() for t in texts]
+            texts = [t if any(a in s for a in self.added) else s for t, s in zip(texts, small)]
         split = [t.split() for t in texts]  # bytes.split() knows ASCII white space only
         words = set().union(*split)
         new = list(words - self.known.keys())
