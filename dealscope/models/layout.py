@@ -168,6 +168,23 @@ def align(df: DataFrame, manifest: Sequence[str], keep: Sequence[str] = ()
     return df.select(*keep, *exprs), filled
 
 
+def absent_levels(df: DataFrame, manifest: Sequence[str]) -> list[str]:
+    """The one-hot names of ``manifest`` whose level no row of ``df`` holds, in its order.
+
+    ``align`` gives these inputs 0.0 in every row.  Levels are compared where the
+    rows are; only names of the manifest come back.
+    """
+    groups = [g for g in GROUPS if g in df.columns]
+    names = [n for n in manifest if n not in BASE_COLUMNS and any(n.startswith(g + "_") for g in groups)]
+    if not names:
+        return []
+    held = df.select(F.explode(F.array(*[F.concat(F.lit(g + "_"), F.col(g).cast("string")) for g in groups]))
+                     .alias("name")).distinct()
+    wanted = df.sparkSession.createDataFrame([(n,) for n in names], "name string")
+    absent = {r["name"] for r in wanted.join(held, "name", "left_anti").collect()}
+    return [n for n in names if n in absent]
+
+
 def assemble(df: DataFrame, manifest: Sequence[str], keep: Sequence[str] = ()
              ) -> tuple[DataFrame, list[str]]:
     """A ``features`` vector in manifest order next to the ``keep`` columns."""

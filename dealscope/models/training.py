@@ -86,16 +86,13 @@ def fit_bundle(train: DataFrame, label: str, manifest: list[str], vocab: dict[st
     """Assemble ``train`` to ``manifest`` and fit the estimator on ``label``.
 
     Tree learners run several jobs per tree level, so the assembled input is
-    cached and spread over about one partition per ``ROWS_PER_PARTITION`` rows
-    (at most the shuffle partition count): small inputs do not pay per-task
-    overhead hundreds of times, large ones keep every core busy.
+    cached and spread over about one partition per ``ROWS_PER_PARTITION`` rows:
+    small inputs do not pay per-task overhead hundreds of times, and partitions
+    of large ones stay small enough to be held in memory.
     """
     assembled, filled = assemble(train.withColumn("_label", F.col(label).cast("double")),
                                  manifest, ["_label"])
-    spark = train.sparkSession
-    n_rows = assembled.count()
-    limit = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    parts = max(1, min(limit, -(-n_rows // ROWS_PER_PARTITION)))
+    parts = max(1, -(-train.count() // ROWS_PER_PARTITION))
     assembled = assembled.repartition(parts).cache()
     model = (estimator or gbt("_label")).fit(assembled)
     assembled.unpersist()

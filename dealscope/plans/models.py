@@ -17,7 +17,7 @@ from dealscope.functions.labels import won_flag
 from dealscope.models import training as TR
 from dealscope.models.bundle import (ModelBundle, load_or_train, load_or_train_many,
                                      published_bundle)
-from dealscope.models.layout import align
+from dealscope.models.layout import absent_levels, align
 from dealscope.operators import features as FT
 from dealscope.operators import metrics as M
 from dealscope.operators import records as RC
@@ -192,9 +192,19 @@ def is_candidate(name: str, excluded=EXCLUDED_OWN, substrings=EXCLUDED_OWN_SUBST
     return name not in excluded and not any(s in name for s in substrings)
 
 
-def top_k_features(spark: SparkSession, data_dir: str, k: int = 31) -> DataFrame:
-    """The ``k`` most important candidate features of a forest fitted on the timing rows."""
-    imp = _forests(spark, data_dir)["forest_candidates"].importances(spark)
+def top_k_features(spark: SparkSession, data_dir: str, k: int = 31, classifier=None) -> DataFrame:
+    """The ``k`` most important candidate features of a classifier fitted on the timing rows.
+
+    ``classifier`` is any Spark classifier whose model has ``featureImportances``;
+    it is fitted anew on each call.  Without one, the stored importance forest is used.
+    """
+    if classifier is None:
+        fitted = _forests(spark, data_dir)["forest_candidates"]
+    else:
+        rows, vocab, manifest = _timing_train(spark, data_dir)
+        own = classifier.copy({classifier.labelCol: "_label", classifier.featuresCol: "features"})
+        fitted = TR.fit_bundle(rows, "on_time", [n for n in manifest if is_candidate(n)], vocab, own)
+    imp = fitted.importances(spark)
     rank = F.row_number().over(Window.orderBy(F.desc("importance"), "position"))
     return imp.select(rank.cast("int").alias("rank"), "name", "importance") \
         .where(F.col("rank") <= k)
@@ -317,7 +327,7 @@ def align_features(spark: SparkSession, data_dir: str) -> DataFrame:
         values = F.array(*[F.col(f"_f{i}") for i in range(len(manifest))])
         parts.append(aligned.select("row_id", F.lit(model).alias("model"),
                                     values.alias("features")))
-        report += [(model, name) for name in filled]
+        report += [(model, name) for name in filled + absent_levels(features, manifest)]
     commit_table(spark.createDataFrame(report, "model string, name string"),
                  job_dir(spark, data_dir, "align_features", "filled"), data_key(data_dir))
     return parts[0].unionByName(parts[1])
@@ -360,7 +370,8 @@ def cascade_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
                                  F.col("won_predicted").alias("predicted"))),
         ("deal_quarter", result.select(F.col("on_time_actual").alias("actual"),
                                        F.col("on_time_predicted").alias("predicted")))])
-    filled = [("win", n) for n in win.filled] + [("timing", n) for n in timing.filled]
+    filled = [(name, n) for name, model in (("win", win), ("timing", timing))
+              for n in model.filled + absent_levels(win_in, model.manifest)]
     commit_table(spark.createDataFrame(filled, "model string, name string"),
                  job_dir(spark, data_dir, "cascade_scoring", "filled"), data_key(data_dir))
     return out

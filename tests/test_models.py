@@ -1,12 +1,13 @@
 """Model jobs: holdout quality, persistence, alignment and ranking laws."""
 
 import pytest
+from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.feature import StringIndexerModel
 from pyspark.sql import functions as F
 
 from dealscope.models import training as TR
 from dealscope.models.bundle import ModelBundle, published_bundle
-from dealscope.models.layout import align, build_manifest, translate_stored_name
+from dealscope.models.layout import absent_levels, align, build_manifest, translate_stored_name
 from dealscope.plans import encoders as EJ
 from dealscope.plans import models as MJ
 from dealscope.session import job_dir
@@ -56,6 +57,8 @@ def test_unseen_levels_give_zero_indicators(spark):
     got = {r["category"]: (r["_f0"], r["_f1"], r["_f2"]) for r in aligned.collect()}
     assert got == {"a": (1.0, 0.0, 0.0), "z": (0.0, 0.0, 0.0), None: (0.0, 0.0, 0.0)}
     assert filled == ["not_a_feature"]
+    assert absent_levels(df, [*manifest, "not_a_feature"]) == ["category_b"]
+    assert absent_levels(df.limit(0), manifest) == ["category_a", "category_b"]
 
 
 def test_stored_names_translate(spark):
@@ -91,6 +94,13 @@ def test_forest_importance_laws(spark, sf001):
     assert len(top) == 31 and "won" not in {r["name"] for r in top}
 
 
+def test_features_are_ranked_by_the_classifier_given(spark, sf001):
+    tree = DecisionTreeClassifier(maxDepth=2, seed=1)
+    top = MJ.top_k_features(spark, sf001, k=5, classifier=tree).collect()
+    assert [r["rank"] for r in top] == [1, 2, 3, 4, 5]
+    assert sum(r["importance"] > 0 for r in top) <= 3  # a tree of depth 2 splits three times at most
+
+
 def test_planted_signal_ranks_first(spark):
     # made-up rows: the label copies feature "signal"; the other two are noise
     import random
