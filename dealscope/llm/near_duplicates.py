@@ -4,8 +4,10 @@ A sketch takes the few shingles of a text that come first under a hash, with
 repeated shingles told apart by their occurrence number, and keeps them in text
 order.  Texts agree on it only if they share those shingles in the same order,
 so the chance follows their edit similarity.  Each text gets several sketches.
-Texts that agree on one are compared with one of them by a banded alignment, and
-the links that hold are joined into groups.
+Texts that agree on one are first compared with one of them by a banded alignment,
+and the links that hold are joined into groups.  Then all pairs that agree on a
+sketch but are still in different groups are compared too, unless their signatures
+show that they are far from alike.
 """
 
 from __future__ import annotations
@@ -24,17 +26,36 @@ from dealscope.session import work_dir
 SKETCHES = 12
 MINIMA = 2  # shingles in a sketch
 SIMILARITY = 0.8
+BINS = 64  # bytes of a signature
+LEAST_BINS = 32  # equal bytes of two texts worth comparing; at a similarity of 0.8 about 51 are, give or take 3
+BLOCK = 500  # texts whose signatures are compared at once
 
 
-def order_sketches(shingles: np.ndarray) -> list[int]:
-    """The order MinHash sketches of a text, each hashed to 64 bits."""
+def numbered(shingles: np.ndarray) -> np.ndarray:
+    """The shingles with the second, third ... occurrence of each made another item."""
     order = np.argsort(shingles, kind="stable")
     ordered = shingles[order]
     fresh = np.r_[True, ordered[1:] != ordered[:-1]]
     first = np.maximum.accumulate(np.where(fresh, np.arange(len(ordered)), 0))
-    labelled = shingles.copy()  # the second, third ... occurrence of a shingle is another item
+    labelled = shingles.copy()
     labelled[order] += (np.arange(len(ordered)) - first).astype(np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F)
-    found = []
+    return labelled
+
+
+def signature(shingles: np.ndarray) -> bytes:
+    """One byte of the smallest hash in each of ``BINS`` equal ranges; zero where there is none."""
+    mixed = numbered(shingles) * np.uint64(0x9FB21C651E98DF25)
+    mixed ^= mixed >> np.uint64(32)
+    mixed = np.sort(mixed * np.uint64(0xD6E8FEB86659FD93))
+    bins, first = np.unique(mixed >> np.uint64(58), return_index=True)
+    found = np.zeros(BINS, np.uint8)
+    found[bins.astype(np.int64)] = mixed[first] & np.uint64(255)
+    return found.tobytes()
+
+
+def order_sketches(shingles: np.ndarray) -> list[int]:
+    """The order MinHash sketches of a text, each hashed to 64 bits."""
+    labelled, found = numbered(shingles), []
     for i in range(SKETCHES):
         mixed = (labelled ^ np.uint64((i + 1) * 0x9E3779B97F4A7C15 % 2**64)) * np.uint64(0xFF51AFD7ED558CCD)
         mixed ^= mixed >> np.uint64(33)
@@ -72,29 +93,79 @@ def near_duplicate_links(texts: DataFrame) -> DataFrame:
     """Verified links ``a``, ``b``, ``similarity`` between the keys of different texts.
 
     ``texts`` has ``key`` and ``text``; rows with the same key have the same text.
-    In every set of texts that agree on a sketch, each is compared with one of
-    them, another for each sketch, so links connect a group without listing its pairs.
+    Texts with the same words are linked to one of them, which stands for all.  In
+    every set of texts that agree on a sketch, each is compared with one of them,
+    another for each sketch.  What this leaves in different groups is compared pair
+    by pair, so links connect each group without listing all of its pairs.
     """
     work_dir(texts.sparkSession)
 
     def sketch(batches):
         import pyarrow as pa
+        from xxhash import xxh3_128_digest
 
         for batch in slices(batches, "text"):
-            shingles = [shingle_hashes(words_of(t)) for t in batch["text"].to_pylist()]
-            some = [i for i, s in enumerate(shingles) if len(s)]
-            found = [order_sketches(shingles[i]) for i in some]
+            words = [words_of(t) for t in batch["text"].to_pylist()]
+            some = [i for i, w in enumerate(words) if w]
+            shingles = [shingle_hashes(words[i]) for i in some]
             yield pa.record_batch([batch["key"].take(pa.array(some, pa.int64())),
-                                   pa.array(found, pa.list_(pa.int64()))], ["key", "sketches"])
+                                   pa.array([xxh3_128_digest(" ".join(words[i])) for i in some], pa.binary()),
+                                   pa.array(map(order_sketches, shingles), pa.list_(pa.int64())),
+                                   pa.array(map(signature, shingles), pa.binary())], ["key", "words", "sketches", "signature"])
+
+    every = texts.mapInArrow(sketch, "key string, words binary, sketches array<long>, signature binary").checkpoint()
+    ones = every.groupBy("words").agg(F.min(F.struct("key", "sketches", "signature")).alias("one")).select("words", "one.*").checkpoint()
+    same = (every.select(F.col("key").alias("a"), "words").distinct().join(ones.select("words", F.col("key").alias("b")), "words")
+            .where("a != b").select("a", "b", F.lit(1.0).alias("similarity")))
 
-    sketches = (texts.mapInArrow(sketch, "key string, sketches array<long>")
-                .select("key", F.explode("sketches").alias("sketch")).checkpoint())
+    sketches = ones.select("key", F.explode("sketches").alias("sketch"))
     turn = F.struct(F.xxhash64("sketch", "key").alias("turn"), "key")
-    centres = (sketches.groupBy("sketch").agg(F.min(turn)["key"].alias("b"), F.max("key").alias("most"), F.min("key").alias("least"))
-               .where("most != least").select("sketch", "b"))
+    centres = (sketches.groupBy("sketch").agg(F.min(turn)["key"].alias("b"), F.count(F.lit(1)).alias("n"))
+               .where("n > 1").checkpoint())
     pairs = (sketches.join(centres, "sketch").where("key != b")
              .select(F.greatest("key", "b").alias("a"), F.least("key", "b").alias("b")).distinct().checkpoint())
+    links = verified(texts, pairs).checkpoint()
+    rest = separate_pairs(ones, sketches.join(centres.where("n > 2").select("sketch", "n"), "sketch"), links)
+    return same.union(links).union(verified(texts, rest.join(pairs, ["a", "b"], "left_anti").checkpoint()))
+
+
+def separate_pairs(ones: DataFrame, members: DataFrame, links: DataFrame) -> DataFrame:
+    """Pairs ``a``, ``b`` that agree on a sketch, are not in one group of ``links``, and have like signatures.
+
+    ``members`` has ``sketch``, ``key`` and ``n``, the texts with that sketch.  Large
+    sets are cut into blocks, and each two blocks are a row of their own.
+    """
+    def compare(batches):
+        import pyarrow as pa
 
+        for batch in batches:
+            found: set[tuple[str, str]] = set()
+            for rows in batch["rows"]:
+                rows = rows.as_py()
+                signs = np.frombuffer(b"".join(r["signature"] for r in rows), np.uint8).reshape(-1, BINS)
+                roots = np.unique([r["root"] for r in rows], return_inverse=True)[1]
+                for i in range(len(rows) - 1):
+                    like = np.count_nonzero(signs[i + 1:] == signs[i], axis=1) >= LEAST_BINS
+                    for j in np.flatnonzero(like & (roots[i + 1:] != roots[i])).tolist():
+                        a, b = rows[i]["key"], rows[i + 1 + j]["key"]
+                        found.add((max(a, b), min(a, b)))
+            yield pa.record_batch([pa.array(c, pa.string()) for c in list(zip(*found)) or [[]] * 2], ["a", "b"])
+
+    known = (ones.select("key", "signature").join(components(links).toDF("key", "root"), "key", "left")
+             .withColumn("root", F.coalesce("root", "key")))
+    members = members.join(known, "key").checkpoint()
+    mixed = members.groupBy("sketch").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least != most")
+    blocks = F.ceil(F.col("n") / BLOCK)
+    own = F.pmod(F.xxhash64("key"), blocks)
+    return (members.join(mixed.select("sketch"), "sketch")
+            .withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+            .groupBy("sketch", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+            .agg(F.collect_list(F.struct("key", "root", "signature")).alias("rows")).select("rows")
+            .mapInArrow(compare, "a string, b string").distinct())
+
+
+def verified(texts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The pairs ``a``, ``b`` of keys whose texts are alike, with their ``similarity``."""
     needed = pairs.select("a").union(pairs.select("b")).distinct()
     own = (texts.groupBy("key").agg(F.first("text").alias("text"))
            .join(needed.toDF("key"), "key", "left_semi").checkpoint())
