@@ -12,7 +12,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealscope.llm import near_duplicates, packing, passages, quality, repeats, search, sharding, token_counts, token_files, word_table
+from dealscope.llm import (near_duplicates, packing, passages, phrases, quality, ranking, repeats, search, sharding,
+                           token_counts, token_files, url_filter, word_table)
 from dealscope.session import work_dir
 
 
@@ -86,3 +87,23 @@ def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Text statistics and the verdict of the compression bands for each document."""
     return quality.quality_rules(_table(spark, sf_dir, "documents"))
+
+
+URL_ALLOW = ["com/", "www.example.com/en/"]
+URL_BLOCK = ["example.com/en/", "net/es/", "net/fr/"]
+
+
+def judged_urls(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether the address of each page is allowed, by rules and a model of the addresses they decide."""
+    pages = _table(spark, sf_dir, "pages").select("page_id", "url")
+    return url_filter.filter_urls(pages, URL_ALLOW, URL_BLOCK)
+
+
+def ranked_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranking.rank_documents(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"), 10)
+
+
+def document_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words hold together best."""
+    return phrases.collocations(_table(spark, sf_dir, "documents"))
