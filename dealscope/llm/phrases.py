@@ -65,8 +65,8 @@ def word_relation(docs: DataFrame) -> DataFrame:
 def longer_relation(relation: DataFrame, frequent: DataFrame) -> DataFrame:
     """Where phrases of one more word stand.
 
-    ``frequent`` has the groups to go on with: their ``block``, ``number`` there and ``id``.  A
-    phrase is two of them, one position apart: all its words but the last, and all but the first.
+    ``frequent`` has the groups to go on with: their ``block``, ``own`` number and ``id``.  A phrase
+    is two of them, one position apart: all its words but the last, and all but the first.
     """
     def extend(batches):
         import pyarrow as pa
@@ -76,7 +76,7 @@ def longer_relation(relation: DataFrame, frequent: DataFrame) -> DataFrame:
         for batch in batches:
             for row in range(batch.num_rows):
                 kept = batch["kept"][row].values
-                own, ids = (kept.field(c).to_numpy() for c in ("number", "id"))
+                own, ids = kept.field("own").to_numpy() - batch["first"][row].as_py(), kept.field("id").to_numpy()
                 positions, numbers = (np.frombuffer(batch[c][row].as_py(), "<i4") for c in ("positions", "numbers"))
                 place = np.full(max(numbers.max(initial=-1), own.max(initial=-1)) + 1, -1, np.int64)
                 place[own] = np.arange(len(own))
@@ -92,9 +92,8 @@ def longer_relation(relation: DataFrame, frequent: DataFrame) -> DataFrame:
                                 positions[next_], numbers, groups)
                 first += len(groups)
 
-    kept = frequent.groupBy("block").agg(F.collect_list(F.struct("number", "id")).alias("kept"))
-    return (relation.drop("groups", "first").join(kept, "block")
-            .select("block", "lang", "positions", "numbers", "kept")
+    kept = frequent.groupBy("block").agg(F.collect_list(F.struct("own", "id")).alias("kept"))
+    return (relation.drop("groups").join(kept, "block")
             .mapInArrow(extend, f"{RELATION}, groups array<struct<start: long, rest: long, n: long>>"))
 
 
@@ -104,8 +103,8 @@ def frequent_groups(relation: DataFrame, keys: list[str], least: int) -> DataFra
     Equal groups share the ``id``, which is the ``own`` number of one of them.  A group has one
     row per block at most, so even the most common phrase is a small share of the rows.
     """
-    rows = relation.select("block", "lang", "first", F.posexplode("groups").alias("number", "group")) \
-        .select("block", "lang", "number", (F.col("first") + F.col("number")).alias("own"), "group.*")
+    rows = relation.select("*", F.posexplode("groups").alias("number", "group")) \
+        .select("*", (F.col("first") + F.col("number")).alias("own"), "group.*").select("block", "own", *keys, "n")
     alike = Window.partitionBy(*keys)
     return (rows.withColumns({"f": F.sum("n").over(alike), "id": F.min("own").over(alike)})
             .where(F.col("f") >= least).drop("n"))
