@@ -1,8 +1,8 @@
-"""A fitted model saved together with its manifest and vocabularies.
+"""A fitted model saved together with its input layout and levels.
 
 The bundle is what training writes and every scoring job reads: Spark ML's own
-persistence for the trees, and two small Parquet tables for the ordered input
-names and the fitted category levels.  Bundles live under the shared work
+persistence for the trees, and small Parquet tables for the layout, the names of the
+inputs and the fitted category levels.  Bundles live under the shared work
 folder and are published with the same pointer-file commit as tables, so a
 scoring job either finds a complete bundle or trains one.
 """
@@ -19,7 +19,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealscope.models.layout import assemble
+from dealscope.models.layout import Layout, assemble, input_names, level_widths
 from dealscope.session import data_key, job_dir
 from dealscope.sources.sinks import _fs_path, _write_pointer, current_path
 
@@ -33,23 +33,28 @@ DONE = "_DONE"
 @dataclass
 class ModelBundle:
     model: object
-    manifest: list[str]
-    vocab: dict[str, list[str]]
+    layout: Layout
+    levels: DataFrame
+    widths: dict[str, int]
     algorithm: str = "gbt"
     filled: list[str] = field(default_factory=list)
+    # What the fitted model gives a table of rows, written before the model is, to compare reloaded copies with.
+    scores: DataFrame | None = None
 
     @property
-    def focus_levels(self) -> list[str]:
-        return self.vocab.get("focus", [])
+    def manifest(self) -> DataFrame:
+        """``position`` and ``name`` of each input."""
+        return input_names(self.layout, self.levels, self.widths)
 
     def save(self, spark: SparkSession, path: str) -> None:
+        if self.scores is not None:
+            self.scores.write.mode("overwrite").parquet(f"{path}/scores")
         self.model.write().overwrite().save(f"{path}/model")
-        spark.createDataFrame(list(enumerate(self.manifest)), "position int, name string") \
-            .coalesce(1).write.mode("overwrite").parquet(f"{path}/manifest")
-        vocab_rows = [(column, i, value) for column, values in self.vocab.items()
-                      for i, value in enumerate(values)]
-        spark.createDataFrame(vocab_rows, "column string, position int, value string") \
-            .coalesce(1).write.mode("overwrite").parquet(f"{path}/vocabulary")
+        self.manifest.coalesce(1).write.mode("overwrite").parquet(f"{path}/manifest")
+        self.levels.write.mode("overwrite").parquet(f"{path}/levels")
+        spark.createDataFrame([(i, kind, name) for i, (kind, name) in enumerate(self.layout)],
+                              "position int, kind string, name string") \
+            .coalesce(1).write.mode("overwrite").parquet(f"{path}/layout")
         spark.createDataFrame([(self.algorithm,)], "algorithm string") \
             .coalesce(1).write.mode("overwrite").parquet(f"{path}/info")
         fs, done = _fs_path(spark, f"{path}/{DONE}")
@@ -59,16 +64,12 @@ class ModelBundle:
     def load(cls, spark: SparkSession, path: str) -> "ModelBundle":
         algorithm = spark.read.parquet(f"{path}/info").first()["algorithm"]
         model = MODEL_CLASSES[algorithm].load(f"{path}/model")
-        manifest = [r["name"] for r in
-                    spark.read.parquet(f"{path}/manifest").orderBy("position").collect()]
-        vocab: dict[str, list[str]] = {}
-        for r in spark.read.parquet(f"{path}/vocabulary").orderBy("column", "position").collect():
-            vocab.setdefault(r["column"], []).append(r["value"])
-        return cls(model, manifest, vocab, algorithm)
+        layout = [(r["kind"], r["name"]) for r in spark.read.parquet(f"{path}/layout").orderBy("position").collect()]
+        levels = spark.read.parquet(f"{path}/levels")
+        return cls(model, layout, levels, level_widths(levels), algorithm)
 
     def assemble(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:
-        assembled, filled = assemble(df, self.manifest, keep)
-        self.filled = filled
+        assembled, self.filled = assemble(df, self.layout, self.levels, self.widths, keep)
         return assembled
 
     def score(self, df: DataFrame, keep: Sequence[str], threshold: float = 0.5) -> DataFrame:
@@ -79,11 +80,11 @@ class ModelBundle:
             .withColumn("prediction", (F.col("probability") > F.lit(threshold)).cast("int"))
 
     def importances(self, spark: SparkSession) -> DataFrame:
-        values = self.model.featureImportances.toArray().tolist()
-        return spark.createDataFrame(
-            [(i, name, float(values[i]) if i < len(values) else 0.0)
-             for i, name in enumerate(self.manifest)],
-            "position int, name string, importance double")
+        """``position``, ``name`` and ``importance`` of each input; those no tree used have 0."""
+        values = self.model.featureImportances
+        used = [(int(i), float(values[int(i)])) for i in values.toArray().nonzero()[0]]
+        return self.manifest.join(spark.createDataFrame(used, "position int, importance double"), "position", "left") \
+            .select("position", "name", F.coalesce("importance", F.lit(0.0)).alias("importance"))
 
 
 def bundle_base(spark: SparkSession, data_dir: str, name: str) -> str:

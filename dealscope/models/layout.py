@@ -1,23 +1,23 @@
 """Model input layouts, manifests and alignment.
 
-A manifest is the ordered list of feature names a model was trained on.  It is
-built from a layout (which base features and which one-hot groups, in order)
-and the vocabularies fitted on the training rows, stored with the model, and
-used to assemble the input vector of every later batch: a name the batch cannot
-produce is filled with 0 and reported, and the batch's own extra levels are
-simply not selected.  One-hot indicators are computed as ``value = level``
-comparisons, so an unseen value gives all zeros rather than an error.
+A layout lists the inputs of a model in order: base features, one-hot groups, and single
+names of a stored manifest.  The levels of the groups are a table fitted on the training
+rows and stored with the model.  Rows find their levels by joins and get one sparse vector,
+so a group can have any number of levels.  A value without a level gives all zeros rather than
+an error, and a name that a batch cannot produce is filled with 0 and reported.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealscope.functions.text import OBJECTIVE_KEYWORDS
+from dealscope.operators.features import with_focus_index
+from dealscope.operators.encoders import with_positions
 
 OBJECTIVES = [name for name, _ in OBJECTIVE_KEYWORDS]
 GROUPS = ["category", "deal_type", "area", "risk", "unit", "sub_unit", "city",
@@ -37,7 +37,8 @@ BASE_COLUMNS = {
 }
 CATEGORY_GROUPS = ["category", "deal_type", "area", "risk", "unit", "sub_unit", "city"]
 
-# Layouts: ("base", name) or ("group", column), in model input order.
+# Layouts: ("base", name), ("group", column) or, for stored manifests, ("name", name), in model input order.
+Layout = Sequence[tuple[str, str]]
 TIMING_LAYOUT = ([("base", n) for n in [
     "review_quarter", "won", "focus", "seller_probability", "amount", "lead_weeks",
     "forecast_quarter", "current_quarter", "map_missing", "review_year", "review_month",
@@ -119,19 +120,26 @@ def translate_stored_name(name: str) -> str:
     return name
 
 
-def build_manifest(layout: Sequence[tuple[str, str]], vocab: dict[str, list[str]]) -> list[str]:
-    """Ordered input names: base names as they are, groups expanded to '<group>_<level>'."""
-    names: list[str] = []
-    for kind, name in layout:
-        if kind == "base":
-            names.append(name)
-        else:
-            names.extend(f"{name}_{level}" for level in vocab.get(name, []))
-    return names
+def layout_groups(layout: Layout) -> list[str]:
+    return [name for kind, name in layout if kind == "group"]
 
 
-def layout_groups(layout: Sequence[tuple[str, str]]) -> list[str]:
-    return [name for kind, name in layout if kind == "group"]
+def level_widths(levels: DataFrame) -> dict[str, int]:
+    """Number of levels per column of a table of levels."""
+    return {r["source_column"]: r["width"] for r in levels.select("source_column", "width").distinct().collect()}
+
+
+def input_names(layout: Layout, levels: DataFrame, widths: dict[str, int]) -> DataFrame:
+    """The manifest: ``position`` and ``name`` of each input; levels are called '<group>_<level>'."""
+    single, groups, at = [], [], 0
+    for kind, name in layout:
+        (groups if kind == "group" else single).append((at, name))
+        at += widths.get(name, 0) if kind == "group" else 1
+    spark = levels.sparkSession
+    starts = spark.createDataFrame(groups, "_start int, source_column string")
+    placed = levels.join(starts, "source_column").select(
+        (F.col("_start") + F.col("value_position")).alias("position"), F.concat_ws("_", "source_column", "value").alias("name"))
+    return spark.createDataFrame(single, "position int, name string").unionByName(placed)
 
 
 def resolve(name: str, columns: Sequence[str]) -> Column | None:
@@ -185,10 +193,25 @@ def absent_levels(df: DataFrame, manifest: Sequence[str]) -> list[str]:
     return [n for n in names if n in absent]
 
 
-def assemble(df: DataFrame, manifest: Sequence[str], keep: Sequence[str] = ()
+def assemble(df: DataFrame, layout: Layout, levels: DataFrame, widths: dict[str, int], keep: Sequence[str] = ()
              ) -> tuple[DataFrame, list[str]]:
-    """A ``features`` vector in manifest order next to the ``keep`` columns."""
-    aligned, filled = align(df, manifest, keep)
-    assembler = VectorAssembler(inputCols=[f"_f{i}" for i in range(len(manifest))],
-                                outputCol="features", handleInvalid="keep")
-    return assembler.transform(aligned).select(*keep, "features"), filled
+    """A ``features`` vector in layout order next to the ``keep`` columns, and the names that were filled.
+
+    ``levels`` has the levels of the layout's groups and of ``focus``.
+    """
+    groups = [g for g in layout_groups(layout) if widths.get(g)]
+    placed = with_positions(with_focus_index(df, levels), levels, groups)
+    single, filled = align(placed, [n for kind, n in layout if kind != "group"], [*keep, *(f"{g}_position" for g in groups)])
+    # A column that says how many levels it has spares the encoder a pass over the rows.
+    hot = single.select("*", *[
+        F.coalesce(f"{g}_position", F.lit(widths[g])).cast("double").alias(
+            f"_at_{g}", metadata={"ml_attr": {"type": "nominal", "num_vals": widths[g]}}) for g in groups])
+    if groups:
+        encoder = OneHotEncoder(inputCols=[f"_at_{g}" for g in groups], outputCols=[f"_hot_{g}" for g in groups],
+                                handleInvalid="keep", dropLast=True)
+        hot = encoder.fit(hot).transform(hot)
+    numbers = iter(range(len(layout)))
+    inputs = [f"_hot_{name}" if kind == "group" else f"_f{next(numbers)}" for kind, name in layout
+              if kind != "group" or name in groups]
+    assembler = VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="keep")
+    return assembler.transform(hot).select(*keep, "features"), filled

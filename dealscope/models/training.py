@@ -1,15 +1,13 @@
 """Training flows of the win, timing and record models.
 
 Rows are prepared with the same operators as every other job (cleaned history,
-area labels, holdout by deal), features are derived once, vocabularies are
+area labels, holdout by deal), features are derived and stored once, levels are
 fitted on the training rows only, and Spark ML trains gradient-boosted trees.
-Only vocabularies, manifests and the fitted trees reach the driver.
+Only the fitted trees and the number of levels per column reach the driver.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,14 +15,14 @@ from pyspark.sql import functions as F
 from dealscope.functions.dates import same_quarter
 from dealscope.functions.labels import won_flag
 from dealscope.models.bundle import ModelBundle
-from dealscope.models.layout import (RECORD_LAYOUT, TIMING_LAYOUT, WIN_LAYOUT, assemble,
-                                     build_manifest, layout_groups, translate_stored_name)
+from dealscope.models.layout import (RECORD_LAYOUT, Layout, assemble, layout_groups, level_widths,
+                                     translate_stored_name)
 from dealscope.operators import features as FT
 from dealscope.operators import history as H
 from dealscope.operators import labels as L
 from dealscope.operators import records as RC
 from dealscope.operators import split as S
-from dealscope.operators.encoders import fit_levels, fit_vocabularies
+from dealscope.operators.encoders import level_positions
 from dealscope.sources.exports import parse_decimal, parse_integer
 from dealscope.functions.dates import text_to_timestamp
 from dealscope.session import work_dir
@@ -55,35 +53,22 @@ def forest(label: str) -> RandomForestClassifier:
 def model_rows(reviews: DataFrame) -> DataFrame:
     """Cleaned history with won, area_won, on_time and the deal-level shared flag.
 
-    The result is checkpointed to the work folder: vocabulary fitting, training
-    and evaluation all read it, and none of them should redo the deduplication,
-    labelling and joins behind it.
+    The flag comes from all rows of the deal, as it does in scoring.  The result is
+    checkpointed to the work folder: fitting the levels, training and evaluation all
+    read it, and none of them should redo the deduplication, labelling and joins behind it.
     """
     work_dir(reviews.sparkSession)
     cleaned = L.with_area_won(H.clean_history(reviews.select(*MODEL_INPUT_COLUMNS)))
-    return FT.with_shared_flag(cleaned).withColumn(
+    return FT.with_shared_flag(cleaned, FT.deal_features(reviews)).withColumn(
         "on_time", same_quarter("outcome_ts", "forecast_ts")).checkpoint(eager=True)
 
 
-def review_features(rows: DataFrame, focus_levels: list[str], with_client: bool = True
-                    ) -> DataFrame:
-    """Single-row features plus the focus index; rows must already carry is_shared."""
-    return FT.with_focus_index(FT.derive_features(rows, with_client), focus_levels)
-
-
-@dataclass
-class Fitted:
-    bundle: ModelBundle
-    train: DataFrame
-    test: DataFrame
-
-
 ROWS_PER_PARTITION = 10_000
 
 
-def fit_bundle(train: DataFrame, label: str, manifest: list[str], vocab: dict[str, list[str]],
-               estimator=None, algorithm: str = "gbt") -> ModelBundle:
-    """Assemble ``train`` to ``manifest`` and fit the estimator on ``label``.
+def training_input(train: DataFrame, label: str, layout: Layout, levels: DataFrame, widths: dict[str, int]
+                   ) -> tuple[DataFrame, list[str]]:
+    """Assembled rows with ``_label``, ready to fit, and the names of inputs they lack.
 
     Tree learners run several jobs per tree level, so the assembled input is
     cached and spread over about one partition per ``ROWS_PER_PARTITION`` rows:
@@ -91,47 +76,31 @@ def fit_bundle(train: DataFrame, label: str, manifest: list[str], vocab: dict[st
     of large ones stay small enough to be held in memory.
     """
     assembled, filled = assemble(train.withColumn("_label", F.col(label).cast("double")),
-                                 manifest, ["_label"])
+                                 layout, levels, widths, ["_label"])
     parts = max(1, -(-train.count() // ROWS_PER_PARTITION))
-    assembled = assembled.repartition(parts).cache()
-    model = (estimator or gbt("_label")).fit(assembled)
-    assembled.unpersist()
-    return ModelBundle(model, manifest, vocab, algorithm, filled)
+    return assembled.repartition(parts).cache(), filled
 
 
-def prepare_split(rows: DataFrame, layout, threshold: int = S.DEFAULT_THRESHOLD,
-                  with_client: bool = True):
-    """(train features, test features, vocab, manifest) with vocabularies from train rows."""
-    train_rows, test_rows = S.temporal_split(rows, threshold)
-    focus = fit_levels(train_rows, "focus")
-    train = review_features(train_rows, focus, with_client)
-    test = review_features(test_rows, focus, with_client)
-    vocab = fit_vocabularies(train, layout_groups(layout))
-    vocab["focus"] = focus
-    return train, test, vocab, build_manifest(layout, vocab)
-
+def fit_bundle(train: DataFrame, label: str, layout: Layout, levels: DataFrame,
+               estimator=None, algorithm: str = "gbt") -> ModelBundle:
+    """Fit the estimator on ``label`` with the inputs of ``layout``, whose ``levels`` are given."""
+    widths = level_widths(levels)
+    assembled, filled = training_input(train, label, layout, levels, widths)
+    model = (estimator or gbt("_label")).fit(assembled)
+    assembled.unpersist()
+    return ModelBundle(model, layout, levels, widths, algorithm, filled)
 
-def train_win(reviews: DataFrame, threshold: int = S.DEFAULT_THRESHOLD) -> Fitted:
-    """Win model: does this business area of the deal close (area_won)?"""
-    rows = model_rows(reviews)
-    train, test, vocab, manifest = prepare_split(rows, WIN_LAYOUT, threshold)
-    return Fitted(fit_bundle(train, "area_won", manifest, vocab), train, test)
 
+def fit_levels(train: DataFrame, layout: Layout) -> DataFrame:
+    """The levels of the layout's groups and of the focus flag among the training rows."""
+    return level_positions(train, ["focus", *layout_groups(layout)])
 
-def train_timing(reviews: DataFrame, threshold: int = S.DEFAULT_THRESHOLD,
-                 refit: bool = True) -> tuple[Fitted, ModelBundle]:
-    """Timing model on won rows: does the deal close in its forecast quarter?
 
-    Returns the holdout fit (for evaluation before any refit) and the final
-    model refitted on all won rows with the same manifest and vocabularies.
-    """
-    rows = model_rows(reviews).where(F.col("won") == 1)
-    train, test, vocab, manifest = prepare_split(rows, TIMING_LAYOUT, threshold)
-    holdout = Fitted(fit_bundle(train, "on_time", manifest, vocab), train, test)
-    if not refit:
-        return holdout, holdout.bundle
-    everything = review_features(rows, vocab["focus"])
-    return holdout, fit_bundle(everything, "on_time", manifest, vocab)
+def prepare_split(rows: DataFrame, layout: Layout, threshold: int = S.DEFAULT_THRESHOLD):
+    """(train features, test features, levels of the train features)."""
+    train_rows, test_rows = S.temporal_split(rows, threshold)
+    train = FT.derive_features(train_rows).drop("objectives", "client_name").checkpoint(eager=True)
+    return train, FT.derive_features(test_rows), fit_levels(train, layout)
 
 
 def stored_manifest(spark: SparkSession, data_dir: str, model: str) -> list[str]:
@@ -146,12 +115,11 @@ def train_stored_layout(rows: DataFrame, manifest: list[str], model: str) -> Mod
 
     ``rows`` are the prepared rows of ``model_rows``.
     """
-    label = "area_won"
+    label, layout = "area_won", [("name", name) for name in manifest]
     if model == "timing":
         rows, label = rows.where(F.col("won") == 1), "on_time"
-    focus = fit_levels(rows, "focus")
-    features = review_features(rows, focus)
-    return fit_bundle(features, label, manifest, {"focus": focus})
+    features = FT.derive_features(rows)
+    return fit_bundle(features, label, layout, fit_levels(features, layout))
 
 
 def record_frame(records: DataFrame) -> DataFrame:
@@ -185,20 +153,20 @@ def reviews_as_records(rows: DataFrame) -> DataFrame:
 
 def train_record_model(reviews: DataFrame) -> ModelBundle:
     """Model of area_won from the 14 scoring-record fields only."""
-    rows = reviews_as_records(L.with_area_won(H.clean_history(reviews)))
-    focus = fit_levels(rows, "focus")
-    features = FT.with_focus_index(FT.derive_features(rows, with_client=False), focus)
-    vocab = fit_vocabularies(features, layout_groups(RECORD_LAYOUT))
-    vocab["focus"] = focus
-    return fit_bundle(features, "area_won", build_manifest(RECORD_LAYOUT, vocab), vocab)
+    rows = reviews_as_records(L.with_area_won(H.clean_history(reviews.select(*MODEL_INPUT_COLUMNS))))
+    features = FT.derive_features(rows, with_client=False).drop("objectives").checkpoint(eager=True)
+    return fit_bundle(features, "area_won", RECORD_LAYOUT, fit_levels(features, RECORD_LAYOUT))
 
 
-def train_forest(train: DataFrame, label: str, manifest: list[str],
-                 vocab: dict[str, list[str]]) -> ModelBundle:
-    return fit_bundle(train, label, manifest, vocab, forest("_label"), "forest")
+def train_forest(train: DataFrame, label: str, layout: Layout, levels: DataFrame) -> ModelBundle:
+    return fit_bundle(train, label, layout, levels, forest("_label"), "forest")
 
 
-def scoring_features(reviews: DataFrame, focus_levels: list[str]) -> DataFrame:
-    """Features of every review row as a scoring batch sees them (outcome hidden)."""
-    rows = FT.with_shared_flag(reviews).withColumn("won", won_flag("outcome"))
-    return review_features(rows, focus_levels)
+def scoring_features(reviews: DataFrame, deals: DataFrame) -> DataFrame:
+    """Features of the rows of a scoring batch (outcome hidden).
+
+    ``deals`` has the deal features of the full history, so a row gets the same
+    features whatever else is in the batch.
+    """
+    rows = FT.with_shared_flag(reviews, deals).withColumn("won", won_flag("outcome"))
+    return FT.derive_features(rows)

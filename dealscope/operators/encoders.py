@@ -3,10 +3,8 @@
 A vocabulary is the sorted list of distinct non-null values of a column, fitted
 once (on training rows for models) and reused for every later batch, so a batch
 that happens to hold one value still encodes it the same way.  ``level_positions``
-keeps vocabularies as a table that rows are joined with, whatever their size.
-Models need the names of their inputs, so ``fit_levels`` and ``fit_vocabularies``
-bring the levels of their few categorical inputs to the driver.  Keys such as
-clients use ``client_codes``, which numbers values with a distributed ranking.
+numbers the levels with a distributed ranking and keeps them as a table that rows
+are joined with, whatever their size; models find their inputs the same way.
 """
 
 from __future__ import annotations
@@ -14,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml.feature import OneHotEncoder, StringIndexer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealscope.operators.groups import null_safe_join
@@ -23,12 +21,6 @@ from dealscope.operators.ordering import global_rank
 MIN_CODE_BITS = 11
 
 
-def fit_levels(df: DataFrame, column: str | Column) -> list[str]:
-    """Distinct non-null values of ``column`` sorted by code point."""
-    c = F.col(column) if isinstance(column, str) else column
-    return sorted(r["v"] for r in df.select(c.alias("v")).where(F.col("v").isNotNull()).distinct().collect())
-
-
 def _column_values(df: DataFrame, columns: Sequence[str], *keep: str) -> DataFrame:
     """One row per row of ``df`` and column: ``source_column`` and its ``value`` as text."""
     pairs = F.array(*[F.struct(F.lit(name).alias("source_column"), F.col(name).cast("string").alias("value"))
@@ -43,9 +35,20 @@ def level_positions(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     in sorted order and the vocabulary's ``width``.
     """
     levels = _column_values(df, columns).where("value IS NOT NULL").distinct()
-    own = Window.partitionBy("source_column")
-    return levels.select("*", (F.row_number().over(own.orderBy("value")) - 1).alias("value_position"),
-                         F.count(F.lit(1)).over(own).cast("int").alias("width"))
+    ranked = global_rank(levels, ["source_column", "value"], "_rank", start=0)
+    spans = ranked.groupBy("source_column").agg(F.min("_rank").alias("_first"),
+                                                F.count(F.lit(1)).cast("int").alias("width"))
+    return ranked.join(spans, "source_column").select(
+        "source_column", "value", (F.col("_rank") - F.col("_first")).cast("int").alias("value_position"), "width")
+
+
+def with_positions(df: DataFrame, levels: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add ``<column>_position``: the value's place in its vocabulary; null if null or not in it."""
+    for name in columns:
+        own = levels.where(F.col("source_column") == name).select(
+            F.col("value").alias("_level"), F.col("value_position").alias(f"{name}_position"))
+        df = df.join(own, F.col(name).cast("string") == F.col("_level"), "left").drop("_level")
+    return df
 
 
 def hot_positions(df: DataFrame, columns: Sequence[str], levels: DataFrame) -> DataFrame:
@@ -57,23 +60,6 @@ def hot_positions(df: DataFrame, columns: Sequence[str], levels: DataFrame) -> D
             .select("row_id", "source_column", F.coalesce("width", F.lit(0)).alias("width"), "value_position"))
 
 
-def fit_vocabularies(df: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
-    """One sorted vocabulary per column, in a single pass over ``df``."""
-    vocab: dict[str, list[str]] = {name: [] for name in columns}
-    for column, value in _column_values(df, columns).where("value IS NOT NULL").distinct().collect():
-        vocab[column].append(value)
-    return {name: sorted(values) for name, values in vocab.items()}
-
-
-def index_in(levels: Sequence[str], column: str | Column) -> Column:
-    """0-based position of the value among ``levels``; null or unseen gives null."""
-    c = F.col(column) if isinstance(column, str) else column
-    if not levels:
-        return F.lit(None).cast("int")
-    pos = F.array_position(F.array(*[F.lit(v) for v in levels]), c).cast("int")
-    return F.when(pos > 0, pos - 1)
-
-
 def manager_indexer(df: DataFrame, column: str = "manager",
                     handle_invalid: str = "error") -> StringIndexer:
     """A sorted-order StringIndexer; with ``error`` an unseen value fails at transform."""

@@ -18,7 +18,7 @@ from dealscope.functions.dates import lead_weeks, quarter_of
 from dealscope.functions.text import (CLIENT_FLAG_ORDER, OBJECTIVE_KEYWORDS,
                                       business_unit_parts, client_flag_columns,
                                       objective_flag_columns, sales_unit_parts)
-from dealscope.operators.encoders import index_in
+from dealscope.operators.encoders import with_positions
 
 # Post-outcome, identifying and bookkeeping columns that a model must not see.
 UNUSABLE_COLUMNS = ["outcome_ts", "contact", "final_amount", "base_deal_id", "manager",
@@ -87,19 +87,26 @@ def derive_features(df: DataFrame, with_client: bool = True) -> DataFrame:
     return fill_defaults(out)
 
 
-def with_shared_flag(df: DataFrame) -> DataFrame:
-    """``is_shared``: the deal's rows carry more than one distinct non-null manager."""
-    counts = df.groupBy("deal_id").agg(F.count_distinct("manager").alias("_managers"))
-    return (df.join(counts, "deal_id", "left")
-            .withColumn("is_shared", F.when(F.col("_managers") > 1, 1).otherwise(0))
-            .drop("_managers"))
+def deal_features(history: DataFrame) -> DataFrame:
+    """What is known of each deal as a whole: ``is_shared`` if its rows carry more than one non-null manager."""
+    managers = F.count_distinct("manager")
+    return history.groupBy("deal_id").agg(F.when(managers > 1, 1).otherwise(0).alias("is_shared"))
 
 
-def with_focus_index(df: DataFrame, levels: Sequence[str]) -> DataFrame:
-    return df.withColumn("focus_index", index_in(levels, "focus"))
+def with_shared_flag(df: DataFrame, deals: DataFrame | None = None) -> DataFrame:
+    """Add ``is_shared`` from ``deals``, the deal features of the full history; of ``df`` itself by default.
 
+    A deal that the history doesn't hold counts as not shared.
+    """
+    known = deal_features(df) if deals is None else deals.select("deal_id", "is_shared")
+    return df.join(known, "deal_id", "left").fillna({"is_shared": 0})
 
-def feature_table(df: DataFrame, focus_levels: Sequence[str]) -> DataFrame:
+
+def with_focus_index(df: DataFrame, levels: DataFrame) -> DataFrame:
+    """Add ``focus_index``, the place of the focus value in a table of levels."""
+    return with_positions(df, levels, ["focus"]).withColumnRenamed("focus_position", "focus_index")
+
+
+def feature_table(df: DataFrame, levels: DataFrame) -> DataFrame:
     """The per-review feature table shared by training and scoring."""
-    out = with_focus_index(derive_features(with_shared_flag(df)), focus_levels)
-    return out.select(*FEATURE_TABLE_COLUMNS)
+    return with_focus_index(derive_features(with_shared_flag(df)), levels).select(*FEATURE_TABLE_COLUMNS)

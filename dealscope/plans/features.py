@@ -12,7 +12,7 @@ from dealscope.functions.text import (OBJECTIVE_KEYWORDS, business_unit_parts,
                                       client_flag_columns, objective_flag_columns,
                                       sales_unit_parts)
 from dealscope.operators import features as FT
-from dealscope.operators.encoders import fit_levels, hot_positions, level_positions
+from dealscope.operators.encoders import hot_positions, level_positions
 from dealscope.plans.sql import trim
 from dealscope.sources.tables import exports, reviews
 
@@ -185,7 +185,7 @@ DROP_UNUSABLE_SQL = ("SELECT * EXCLUDE (" + ", ".join(FT.UNUSABLE_COLUMNS) + ")
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-review feature table before one-hot expansion (focus vocabulary of the table)."""
     df = reviews(spark, data_dir)
-    return FT.feature_table(df, fit_levels(df, "focus"))
+    return FT.feature_table(df, level_positions(df, ["focus"]))
 
 
 def focus_index(spark: SparkSession, data_dir: str) -> DataFrame:

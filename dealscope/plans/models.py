@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import threading
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,13 +18,14 @@ from dealscope.functions.labels import won_flag
 from dealscope.models import training as TR
 from dealscope.models.bundle import (ModelBundle, load_or_train, load_or_train_many,
                                      published_bundle)
-from dealscope.models.layout import absent_levels, align
+from dealscope.models.layout import TIMING_LAYOUT, WIN_LAYOUT, absent_levels, align
 from dealscope.operators import features as FT
 from dealscope.operators import metrics as M
 from dealscope.operators import records as RC
+from dealscope.operators.encoders import level_positions
 from dealscope.operators.reports import open_deal_last_rows
 from dealscope.session import data_key, job_dir
-from dealscope.sources.sinks import commit_table, read_current
+from dealscope.sources.sinks import commit_table, current_path, read_current
 from dealscope.sources.tables import manifests, requests, reviews
 
 # Names excluded from feature selection, as spelled in the stored manifests:
@@ -39,6 +41,11 @@ EXCLUDED_OWN = ["won", "area_won", "on_time", "deal_id", "cadence_id", "row_id",
 EXCLUDED_OWN_SUBSTRINGS = ["client", "manager"]
 
 
+def is_candidate(name: str, excluded=EXCLUDED_OWN, substrings=EXCLUDED_OWN_SUBSTRINGS) -> bool:
+    """Whether feature selection may choose a feature or group of features."""
+    return name not in excluded and not any(s in name for s in substrings)
+
+
 def _write_metrics(spark: SparkSession, data_dir: str, job: str,
                    grains: list[tuple[str, DataFrame]]) -> None:
     """Accuracy and confusion matrix per grain, published under the job's folder."""
@@ -56,14 +63,14 @@ def _write_metrics(spark: SparkSession, data_dir: str, job: str,
 
 def _win_split(spark: SparkSession, data_dir: str):
     rows = TR.model_rows(reviews(spark, data_dir))
-    return TR.prepare_split(rows, TR.WIN_LAYOUT)
+    return TR.prepare_split(rows, WIN_LAYOUT)
 
 
 def win_bundle(spark: SparkSession, data_dir: str, split=None) -> ModelBundle:
     """The saved win model of ``data_dir``, trained on the holdout's training deals."""
     def train():
-        rows, _, vocab, manifest = split or _win_split(spark, data_dir)
-        return TR.fit_bundle(rows, "area_won", manifest, vocab)
+        rows, _, levels = split or _win_split(spark, data_dir)
+        return TR.fit_bundle(rows, "area_won", WIN_LAYOUT, levels)
     return load_or_train(spark, data_dir, "win", train)
 
 
@@ -87,7 +94,7 @@ def win_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _timing_split(spark: SparkSession, data_dir: str):
     rows = TR.model_rows(reviews(spark, data_dir)).where(F.col("won") == 1)
-    return rows, TR.prepare_split(rows, TR.TIMING_LAYOUT)
+    return rows, TR.prepare_split(rows, TIMING_LAYOUT)
 
 
 def _once(make):
@@ -108,13 +115,14 @@ def _timing_bundles(spark: SparkSession, data_dir: str, prepared=None
     split = _once(lambda: prepared or _timing_split(spark, data_dir))
 
     def holdout():
-        _, (train, _, vocab, manifest) = split()
-        return TR.fit_bundle(train, "on_time", manifest, vocab)
+        _, (train, _, levels) = split()
+        return TR.fit_bundle(train, "on_time", TIMING_LAYOUT, levels)
 
     def final():
-        rows, (_, _, vocab, manifest) = split()
-        everything = TR.review_features(rows, vocab["focus"])
-        return TR.fit_bundle(everything, "on_time", manifest, vocab)
+        rows, (_, _, levels) = split()
+        fitted = TR.fit_bundle(FT.derive_features(rows), "on_time", TIMING_LAYOUT, levels)
+        fitted.scores = _scored_reviews(spark, data_dir, fitted, ["row_id"])
+        return fitted
     bundles = load_or_train_many(spark, data_dir, {"timing_holdout": holdout, "timing": final})
     return bundles["timing_holdout"], bundles["timing"]
 
@@ -159,9 +167,7 @@ def importance_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return imp.select(rank.cast("int").alias("rank"), "position", "name", "importance")
 
 
-def _timing_train(spark: SparkSession, data_dir: str):
-    _, (train, _, vocab, manifest) = _timing_split(spark, data_dir)
-    return train, vocab, manifest
+CANDIDATE_LAYOUT = [(kind, name) for kind, name in TIMING_LAYOUT if is_candidate(name)]
 
 
 def _forests(spark: SparkSession, data_dir: str) -> dict[str, ModelBundle]:
@@ -170,17 +176,15 @@ def _forests(spark: SparkSession, data_dir: str) -> dict[str, ModelBundle]:
     Both read the same prepared rows, so whichever job needs them first fits
     the two concurrently and publishes both.
     """
-    prepared = _once(lambda: _timing_train(spark, data_dir))
-
-    def all_features():
-        rows, vocab, manifest = prepared()
-        return TR.train_forest(rows, "on_time", manifest, vocab)
+    prepared = _once(lambda: _timing_split(spark, data_dir)[1])
 
-    def candidates():
-        rows, vocab, manifest = prepared()
-        return TR.train_forest(rows, "on_time", [n for n in manifest if is_candidate(n)], vocab)
-    return load_or_train_many(spark, data_dir, {"forest": all_features,
-                                                "forest_candidates": candidates})
+    def train(layout):
+        def fit():
+            rows, _, levels = prepared()
+            return TR.train_forest(rows, "on_time", layout, levels)
+        return fit
+    return load_or_train_many(spark, data_dir, {"forest": train(TIMING_LAYOUT),
+                                                "forest_candidates": train(CANDIDATE_LAYOUT)})
 
 
 def forest_importance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,10 +192,6 @@ def forest_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return _forests(spark, data_dir)["forest"].importances(spark).select("name", "importance")
 
 
-def is_candidate(name: str, excluded=EXCLUDED_OWN, substrings=EXCLUDED_OWN_SUBSTRINGS) -> bool:
-    return name not in excluded and not any(s in name for s in substrings)
-
-
 def top_k_features(spark: SparkSession, data_dir: str, k: int = 31, classifier=None) -> DataFrame:
     """The ``k`` most important candidate features of a classifier fitted on the timing rows.
 
@@ -201,9 +201,9 @@ def top_k_features(spark: SparkSession, data_dir: str, k: int = 31, classifier=N
     if classifier is None:
         fitted = _forests(spark, data_dir)["forest_candidates"]
     else:
-        rows, vocab, manifest = _timing_train(spark, data_dir)
+        rows, _, levels = _timing_split(spark, data_dir)[1]
         own = classifier.copy({classifier.labelCol: "_label", classifier.featuresCol: "features"})
-        fitted = TR.fit_bundle(rows, "on_time", [n for n in manifest if is_candidate(n)], vocab, own)
+        fitted = TR.fit_bundle(rows, "on_time", CANDIDATE_LAYOUT, levels, own)
     imp = fitted.importances(spark)
     rank = F.row_number().over(Window.orderBy(F.desc("importance"), "position"))
     return imp.select(rank.cast("int").alias("rank"), "name", "importance") \
@@ -226,21 +226,33 @@ CANDIDATE_FEATURES_SQL = ("SELECT model, position, name, CASE WHEN name IN ("
                             "THEN 0 ELSE 1 END FROM feature_manifest")
 
 
+def known_deals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deal features of the full history, stored next to the models and joined to each scoring batch."""
+    base = job_dir(spark, data_dir, "models", "deals")
+    commit_table(FT.deal_features(reviews(spark, data_dir)), base, data_key(data_dir))
+    return read_current(spark, base)
+
+
 def _scored_reviews(spark: SparkSession, data_dir: str, bundle: ModelBundle,
-                    keep=("row_id", "deal_id", "cadence_id")) -> DataFrame:
-    features = TR.scoring_features(reviews(spark, data_dir), bundle.focus_levels)
-    return bundle.score(features, list(keep))
+                    keep=("row_id", "deal_id", "cadence_id"), batch: DataFrame | None = None) -> DataFrame:
+    """Scores of a batch of review rows; by default of the whole history."""
+    rows = reviews(spark, data_dir) if batch is None else batch
+    return bundle.score(TR.scoring_features(rows, known_deals(spark, data_dir)), list(keep))
 
 
-def batch_predict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The saved win model's 0/1 prediction for every review row."""
-    return _scored_reviews(spark, data_dir, win_bundle(spark, data_dir)) \
+def batch_predict(spark: SparkSession, data_dir: str, batch: DataFrame | None = None) -> DataFrame:
+    """The saved win model's 0/1 prediction for every review row, or for those of ``batch``."""
+    return _scored_reviews(spark, data_dir, win_bundle(spark, data_dir), batch=batch) \
         .select("row_id", "prediction")
 
 
-def probability_score(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
-    """Win probability of every review (the deal's likelihood at that step) and its label."""
-    scored = _scored_reviews(spark, data_dir, win_bundle(spark, data_dir))
+def probability_score(spark: SparkSession, data_dir: str, threshold: float = 0.5,
+                      batch: DataFrame | None = None) -> DataFrame:
+    """Win probability of every review (the deal's likelihood at that step) and its label.
+
+    A row of ``batch`` gets the same values as in the whole history.
+    """
+    scored = _scored_reviews(spark, data_dir, win_bundle(spark, data_dir), batch=batch)
     return scored.select("row_id", "probability",
                          (F.col("probability") > F.lit(threshold)).cast("int").alias("label"))
 
@@ -252,7 +264,7 @@ def open_deal_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     latest = df.groupBy("deal_id").agg(
         F.max(F.col("outcome_ts").isNotNull().cast("int")).alias("_resolved"),
         F.max("cadence_id").alias("cadence_id")).where(F.col("_resolved") == 0)
-    features = TR.scoring_features(df, bundle.focus_levels)
+    features = TR.scoring_features(df, known_deals(spark, data_dir))
     rows = features.join(latest.select("deal_id", "cadence_id"), ["deal_id", "cadence_id"],
                          "left_semi")
     scored = bundle.score(rows, ["deal_id", "cadence_id"])
@@ -275,18 +287,18 @@ def stage_win_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
 def saved_model_score(spark: SparkSession, data_dir: str, verify: bool = True) -> DataFrame:
     """Every review scored by the timing model reloaded, in a new session, from its bundle.
 
-    With ``verify`` the scores are compared row by row with those of the copy
-    held by the training session; the number of differing rows is published
+    With ``verify`` the scores are compared row by row with those that the fitted
+    model gave before it was saved; the number of differing rows is published
     next to the job and any difference is an error.
     """
-    trained = timing_bundle(spark, data_dir)
+    timing_bundle(spark, data_dir)
     session = spark.newSession()
-    reloaded = ModelBundle.load(session, published_bundle(session, data_dir, "timing"))
+    path = published_bundle(session, data_dir, "timing")
+    reloaded = ModelBundle.load(session, path)
     scored = _scored_reviews(session, data_dir, reloaded, ["row_id"]) \
         .select("row_id", "prediction", "probability").checkpoint(eager=True)
     if verify:
-        before = _scored_reviews(spark, data_dir, trained, ["row_id"]).select(
-            "row_id", F.col("probability").alias("_before"))
+        before = session.read.parquet(f"{path}/scores").select("row_id", F.col("probability").alias("_before"))
         differing = scored.join(before, "row_id", "full").where(
             ~F.col("probability").eqNullSafe(F.col("_before"))).count()
         commit_table(spark.createDataFrame([(differing,)], "differing_rows long"),
@@ -298,9 +310,6 @@ def saved_model_score(spark: SparkSession, data_dir: str, verify: bool = True) -
 
 def stored_bundles(spark: SparkSession, data_dir: str) -> tuple[ModelBundle, ModelBundle]:
     """Win and timing models whose inputs follow the stored feature manifests."""
-    def train(model):
-        return lambda: TR.train_stored_layout(reviews(spark, data_dir),
-                                              TR.stored_manifest(spark, data_dir, model), model)
     prepared = _once(lambda: TR.model_rows(reviews(spark, data_dir)))
 
     def train(model):
@@ -311,15 +320,23 @@ def stored_bundles(spark: SparkSession, data_dir: str) -> tuple[ModelBundle, Mod
     return bundles["win_stored"], bundles["timing_stored"]
 
 
-def align_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every review's inputs in the order of each stored manifest; filled names reported.
+def focus_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The levels of the focus flag in the full history, fitted once and stored next to the models."""
+    base = job_dir(spark, data_dir, "models", "focus")
+    if current_path(spark, base) is None:
+        commit_table(level_positions(reviews(spark, data_dir), ["focus"]), base, data_key(data_dir))
+    return read_current(spark, base)
+
+
+def align_features(spark: SparkSession, data_dir: str, batch: DataFrame | None = None) -> DataFrame:
+    """The inputs of every review, or of ``batch``, in the order of each stored manifest.
 
     Returns one row per (row, model) with the aligned values; the names that the
-    batch could not produce (filled with 0) are published as a report table.
+    batch could not produce (filled with 0) are published as a report table.  The focus
+    flag and the deal features are those of the full history, whatever the batch holds.
     """
-    df = reviews(spark, data_dir)
-    focus = TR.fit_levels(df, "focus")
-    features = TR.review_features(FT.with_shared_flag(df), focus)
+    df = reviews(spark, data_dir) if batch is None else batch
+    features = FT.with_focus_index(TR.scoring_features(df, known_deals(spark, data_dir)), focus_levels(spark, data_dir))
     parts, report = [], []
     for model in ("win", "timing"):
         manifest = TR.stored_manifest(spark, data_dir, model)
@@ -342,15 +359,13 @@ def cascade_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     published under the job's folder.
     """
     win, timing = stored_bundles(spark, data_dir)
-    df = reviews(spark, data_dir)
-    base = FT.with_shared_flag(df).withColumns({
-        "won_actual": won_flag("outcome"),
-        "on_time": same_quarter("outcome_ts", "forecast_ts")})
-    win_in = TR.review_features(base, win.focus_levels)
-    win_scored = win.score(win_in, ["row_id", "deal_id"])
+    rows = reviews(spark, data_dir).select(*TR.MODEL_INPUT_COLUMNS)
+    features = (TR.scoring_features(rows, known_deals(spark, data_dir)).withColumnRenamed("won", "won_actual")
+                .withColumn("on_time", same_quarter("outcome_ts", "forecast_ts"))
+                .drop("objectives", "client_name").checkpoint(eager=True))
+    win_scored = win.score(features.withColumn("won", F.col("won_actual")), ["row_id", "deal_id"])
     deal_pred = win_scored.groupBy("deal_id").agg(F.max("prediction").alias("won_predicted"))
-    timing_in = TR.review_features(base.join(deal_pred, "deal_id", "left")
-                                   .withColumn("won", F.col("won_predicted")), timing.focus_levels)
+    timing_in = features.join(deal_pred, "deal_id", "left").withColumn("won", F.col("won_predicted"))
     keep = ["row_id", "deal_id", "forecast_quarter", "won_actual", "won_predicted", "on_time"]
     timing_scored = timing.score(timing_in, keep).checkpoint(eager=True)
     result = (timing_scored.where(F.col("forecast_quarter").isNotNull())
@@ -370,8 +385,10 @@ def cascade_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
                                  F.col("won_predicted").alias("predicted"))),
         ("deal_quarter", result.select(F.col("on_time_actual").alias("actual"),
                                        F.col("on_time_predicted").alias("predicted")))])
+    names = {name: [n for _, n in model.layout] for name, model in (("win", win), ("timing", timing))}
+    absent = set(absent_levels(features, sorted({n for own in names.values() for n in own})))
     filled = [(name, n) for name, model in (("win", win), ("timing", timing))
-              for n in model.filled + absent_levels(win_in, model.manifest)]
+              for n in [*model.filled, *(n for n in names[name] if n in absent)]]
     commit_table(spark.createDataFrame(filled, "model string, name string"),
                  job_dir(spark, data_dir, "cascade_scoring", "filled"), data_key(data_dir))
     return out
@@ -386,9 +403,7 @@ def record_bundle(spark: SparkSession, data_dir: str) -> ModelBundle:
 def score_records(records: DataFrame, bundle: ModelBundle) -> DataFrame:
     """One prediction per distinct (request_id, key) of decoded records."""
     typed = TR.record_frame(records).withColumn("key", F.col("key").try_cast("long"))
-    features = FT.with_focus_index(FT.derive_features(typed, with_client=False),
-                                   bundle.focus_levels)
-    scored = bundle.score(features, ["request_id", "key"])
+    scored = bundle.score(FT.derive_features(typed, with_client=False), ["request_id", "key"])
     return scored.groupBy("request_id", "key").agg(F.max("prediction").cast("int")
                                                     .alias("prediction"))
 
@@ -420,7 +435,7 @@ def expected_pipeline_value(spark: SparkSession, data_dir: str) -> DataFrame:
     bundle = win_bundle(spark, data_dir)
     df = reviews(spark, data_dir)
     latest = open_deal_last_rows(df).select("row_id")
-    features = TR.scoring_features(df, bundle.focus_levels) \
+    features = TR.scoring_features(df, known_deals(spark, data_dir)) \
         .join(latest, "row_id", "left_semi")
     scored = bundle.score(features, ["row_id", "deal_id", "forecast_year", "forecast_quarter",
                                      "amount"])
@@ -452,7 +467,6 @@ def feature_label_split(spark: SparkSession, data_dir: str) -> DataFrame:
     Features are assembled in the saved win model's manifest order; the vector
     is returned as an array of doubles.
     """
-    from pyspark.ml.functions import vector_to_array
     bundle = win_bundle(spark, data_dir)
     train = _win_split(spark, data_dir)[0]
     assembled = bundle.assemble(train, ["row_id", "area_won"])

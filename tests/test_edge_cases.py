@@ -12,7 +12,7 @@ from dealscope.operators import features as FT
 from dealscope.operators import history as H
 from dealscope.operators import labels as L
 from dealscope.operators import split as S
-from dealscope.operators.encoders import fit_levels, index_in
+from dealscope.operators.encoders import level_positions, with_positions
 
 HISTORY_SCHEMA = ("row_id long, deal_id long, cadence_id long, cadence_ts timestamp_ntz, "
                   "forecast_ts timestamp_ntz, outcome_ts timestamp_ntz, area string, "
@@ -132,7 +132,8 @@ def test_dates(spark):
 
 def test_focus_vocabulary_is_reused(spark):
     fit = spark.createDataFrame([("NAO",), ("SIM",), ("sim",), (None,)], "focus string")
-    levels = fit_levels(fit, "focus")
-    assert levels == ["NAO", "SIM", "sim"]
-    batch = spark.createDataFrame([("SIM",)], "focus string")
-    assert batch.select(index_in(levels, "focus")).first()[0] == 1
+    levels = level_positions(fit, ["focus"])
+    assert [r["value"] for r in levels.orderBy("value_position").collect()] == ["NAO", "SIM", "sim"]
+    batch = spark.createDataFrame([("SIM",), ("new",), (None,)], "focus string")
+    assert {r["focus"]: r["focus_position"] for r in with_positions(batch, levels, ["focus"]).collect()} == {
+        "SIM": 1, "new": None, None: None}

@@ -1,13 +1,14 @@
 """Model jobs: holdout quality, persistence, alignment and ranking laws."""
 
 import pytest
-from pyspark.ml.classification import DecisionTreeClassifier
+from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
 from pyspark.ml.feature import StringIndexerModel
 from pyspark.sql import functions as F
 
 from dealscope.models import training as TR
-from dealscope.models.bundle import ModelBundle, published_bundle
-from dealscope.models.layout import absent_levels, align, build_manifest, translate_stored_name
+from dealscope.models.bundle import ModelBundle
+from dealscope.models.layout import absent_levels, align, assemble, input_names, level_widths, translate_stored_name
+from dealscope.operators import features as FT
 from dealscope.plans import encoders as EJ
 from dealscope.plans import models as MJ
 from dealscope.session import job_dir
@@ -34,25 +35,52 @@ def test_timing_training_writes_metrics_and_manifest(spark, sf001):
     assert {r["grain"] for r in acc.collect()} == {"row", "deal_quarter"}
 
 
-def test_reloaded_model_scores_identically(spark, sf001):
-    MJ.timing_bundle(spark, sf001)
-    path = published_bundle(spark, sf001, "timing")
-    first = ModelBundle.load(spark, path)
-    second = ModelBundle.load(spark, path)
-    features = TR.scoring_features(spark.read.parquet(f"{sf001}/deal_reviews.parquet"),
-                                   first.focus_levels)
-    a = first.score(features, ["row_id"]).select("row_id", "probability")
-    b = second.score(features, ["row_id"]).select("row_id", F.col("probability").alias("p2"))
-    joined = a.join(b, "row_id")
-    assert joined.count() == features.count()
-    assert joined.where(F.col("probability") != F.col("p2")).count() == 0
+def test_reloaded_model_scores_as_before_it_was_saved(spark, sf001, scratch):
     saved = MJ.saved_model_score(spark, sf001)
+    assert saved.count() == spark.read.parquet(f"{sf001}/deal_reviews.parquet").count()
     assert saved.where((F.col("probability") > 0.5) != (F.col("prediction") == 1)).count() == 0
+    # the fitted model in this session, and the copy that is loaded after it was saved
+    rows = FT.derive_features(TR.model_rows(spark.read.parquet(f"{sf001}/deal_reviews.parquet").where("deal_id % 5 = 0")))
+    layout = [("base", "amount"), ("group", "category"), ("base", "focus"), ("group", "city")]
+    fitted = TR.fit_bundle(rows, "area_won", layout, TR.fit_levels(rows, layout), TR.gbt("_label").setMaxIter(3))
+    before = {r["row_id"]: r["probability"] for r in fitted.score(rows, ["row_id"]).collect()}
+    fitted.save(spark, scratch)
+    loaded = ModelBundle.load(spark.newSession(), scratch)
+    assert {r["row_id"]: r["probability"] for r in loaded.score(rows, ["row_id"]).collect()} == before
+    assert [r["name"] for r in loaded.manifest.orderBy("position").collect()][:2] == [
+        "amount", f"category_{rows.agg(F.min('category')).first()[0]}"]
+
+
+def test_inputs_are_one_vector_in_layout_order(spark):
+    train = spark.createDataFrame([("b", "SIM", 1.5), ("a", "NAO", 2.0), (None, None, None)],
+                                  "category string, focus string, amount double")
+    layout = [("base", "amount"), ("group", "category"), ("base", "focus"), ("group", "city"), ("name", "category_b"),
+              ("name", "other")]
+    levels = TR.fit_levels(train, [("group", "category")])
+    batch = spark.createDataFrame([(1, "b", "SIM", 3.0), (2, "unseen", "NAO", float("nan")), (3, None, "sim", None)],
+                                  "row_id int, category string, focus string, amount double").withColumn("city", F.lit("x"))
+    vectors, filled = assemble(batch, layout, levels, level_widths(levels), ["row_id"])
+    got = {r["row_id"]: r["features"].toArray().tolist() for r in vectors.collect()}
+    assert got == {1: [3.0, 0, 1, 1, 1, 0], 2: [-1.0, 0, 0, 0, 0, 0], 3: [-1.0, 0, 0, -1, 0, 0]}
+    assert filled == ["other"]
+    names = input_names(layout, levels, level_widths(levels)).orderBy("position").collect()
+    assert [r["name"] for r in names] == ["amount", "category_a", "category_b", "focus", "category_b", "other"]
+
+
+def test_a_column_with_very_many_levels_trains(spark):
+    # made-up rows: each has its own category, and the label follows the amount
+    rows = spark.range(100_000).select(F.concat(F.lit("c"), "id").alias("category"), F.lit("SIM").alias("focus"),
+                                       (F.col("id") % 2).cast("double").alias("amount"), (F.col("id") % 2).alias("y"))
+    layout = [("base", "amount"), ("group", "category")]
+    linear = LogisticRegression(labelCol="_label", maxIter=5)
+    fitted = TR.fit_bundle(rows, "y", layout, TR.fit_levels(rows, layout), linear)
+    assert fitted.widths["category"] == 100_000 and fitted.model.numFeatures == 100_001
+    assert fitted.score(rows.withColumn("category", F.lit("new")), ["y"]).where("prediction != y").count() == 0
 
 
 def test_unseen_levels_give_zero_indicators(spark):
     df = spark.createDataFrame([("a",), ("z",), (None,)], "category string")
-    manifest = build_manifest([("group", "category")], {"category": ["a", "b"]})
+    manifest = ["category_a", "category_b"]
     aligned, filled = align(df, manifest + ["not_a_feature"], ["category"])
     got = {r["category"]: (r["_f0"], r["_f1"], r["_f2"]) for r in aligned.collect()}
     assert got == {"a": (1.0, 0.0, 0.0), "z": (0.0, 0.0, 0.0), None: (0.0, 0.0, 0.0)}
@@ -74,13 +102,21 @@ def test_probability_label_and_batch_independence(spark, sf001):
     assert joined.count() == spark.read.parquet(f"{sf001}/deal_reviews.parquet").count()
     assert joined.where(F.col("label") != F.col("prediction")).count() == 0
     assert joined.where((F.col("probability") > 0.5) != (F.col("label") == 1)).count() == 0
-    bundle = MJ.win_bundle(spark, sf001)
     reviews = spark.read.parquet(f"{sf001}/deal_reviews.parquet")
-    full = TR.scoring_features(reviews, bundle.focus_levels)
-    subset = full.where(F.col("row_id") % 3 == 0)
-    a = bundle.score(full, ["row_id"]).select("row_id", "probability")
-    b = bundle.score(subset, ["row_id"]).select("row_id", F.col("probability").alias("p2"))
-    assert a.join(b, "row_id").where(F.col("probability") != F.col("p2")).count() == 0
+    part = reviews.where((F.col("row_id") % 3 == 0) & (F.col("focus") == "SIM"))  # most deals lack rows and managers here
+    b = MJ.probability_score(spark, sf001, batch=part).select("row_id", F.col("probability").alias("p2"))
+    both = probs.join(b, "row_id")
+    assert both.count() == part.count() > 100
+    assert both.where(F.col("probability") != F.col("p2")).count() == 0
+
+
+def test_a_batch_keeps_the_focus_codes_of_the_history(spark, sf001):
+    reviews = spark.read.parquet(f"{sf001}/deal_reviews.parquet")
+    one = reviews.where("focus = 'SIM'").limit(5)
+    codes = {r["value"]: r["value_position"] for r in MJ.focus_levels(spark, sf001).collect()}
+    at = TR.stored_manifest(spark, sf001, "win").index("focus")
+    aligned = MJ.align_features(spark, sf001, batch=one).where("model = 'win'").collect()
+    assert codes["SIM"] > 0 and {r["features"][at] for r in aligned} == {codes["SIM"]}
 
 
 def test_forest_importance_laws(spark, sf001):
@@ -113,7 +149,9 @@ def test_planted_signal_ranks_first(spark):
     manifest = ["signal", "noise_a", "noise_b"]
     renamed = df.withColumnRenamed("signal", "amount").withColumnRenamed("noise_a", "lead_weeks") \
         .withColumnRenamed("noise_b", "review_month")
-    bundle = TR.train_forest(renamed, "y", ["amount", "lead_weeks", "review_month"], {})
+    layout = [("base", "amount"), ("base", "lead_weeks"), ("base", "review_month")]
+    renamed = renamed.withColumn("focus", F.lit("SIM"))
+    bundle = TR.train_forest(renamed, "y", layout, TR.fit_levels(renamed, layout))
     values = bundle.model.featureImportances.toArray()
     assert values.argmax() == 0, (manifest, values)
 
@@ -153,5 +191,5 @@ def test_feature_manifest_reload_and_split(spark, sf001):
     assert [r["feature"] for r in rows] == TR.stored_manifest(spark, sf001, "win")
     split = MJ.feature_label_split(spark, sf001)
     first = split.first()
-    assert len(first["features"]) == len(MJ.win_bundle(spark, sf001).manifest)
+    assert len(first["features"]) == MJ.win_bundle(spark, sf001).manifest.count()
     assert split.where(~F.col("label").isin(0, 1)).count() == 0
