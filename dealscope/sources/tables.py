@@ -9,6 +9,7 @@ Parquet read to those columns and pushes filters into it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 REVIEW_SCHEMA = T.StructType([
@@ -114,19 +115,44 @@ def manifests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "feature_manifest")
 
 
+# Delimited text as spreadsheets write it: fields with a comma, quote or line break stand in
+# quotes, quotes inside them are doubled, and a backslash is a character like any other.  The
+# header must name the schema's columns in their order, so that no value lands in another column.
+DELIMITED = {"header": "true", "multiLine": "true", "quote": '"', "escape": '"', "enforceSchema": "false",
+             "lineSep": "\n"}
+
+
 def scan(spark: SparkSession, paths: str | list[str], fmt: str = "parquet",
-         schema=REVIEW_SCHEMA, **options: str) -> DataFrame:
-    """Typed scan of review files in Parquet, CSV or JSON with a declared schema.
+         schema=REVIEW_SCHEMA, malformed: str | None = None, **options: str) -> DataFrame:
+    """Typed scan of review files in Parquet, CSV or JSON with a declared schema; NaN becomes null.
 
-    CSV files are read with a header row; timestamps in CSV and JSON use
+    CSV files are read with a header row, quoted fields may span lines, and records end with
+    a line feed unless the option ``lineSep`` says otherwise; timestamps in CSV and JSON use
     ``yyyy-MM-dd HH:mm:ss``.  Values that do not fit the schema become null
-    rather than failing the job.
+    rather than failing the job; with ``malformed``, a column of that name keeps the
+    whole text of each CSV or JSON record that has such a value.
+    """
+    text = fmt in ("csv", "json")
+    if malformed and text:
+        schema = T.StructType([*schema.fields, T.StructField(malformed, T.StringType())])
+        options = {"columnNameOfCorruptRecord": malformed, **options}
+    defaults = (DELIMITED if fmt == "csv" else {}) | ({"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"} if text else {})
+    rows = spark.read.schema(schema).format(fmt).options(**defaults | options).load(paths)
+    numbers = [f.name for f in schema.fields if isinstance(f.dataType, T.DoubleType)]
+    return rows.withColumns({name: F.nanvl(name, F.lit(None).cast("double")) for name in numbers})
+
+
+def scan_export_files(spark: SparkSession, path: str, source: str, line_end: str = "\n") -> DataFrame:
+    """Lines of raw exports in delimited text files, every field as text.
+
+    ``path`` holds one folder ``<source>=<name>`` per export.  Records end with ``line_end``;
+    files whose records end otherwise are refused, since line breaks inside fields would
+    not come back as they were.  A file is read by one task, because only its beginning tells
+    whether a line break stands in quotes.  Besides the fields there are ``file_name`` and
+    ``malformed``, the whole record if it has too few or too many fields.
     """
-    reader = spark.read.schema(schema).format(fmt)
-    if fmt == "csv":
-        reader = reader.option("header", "true").option("mode", "PERMISSIVE")
-    if fmt in ("csv", "json"):
-        reader = reader.option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
-    for key, value in options.items():
-        reader = reader.option(key, value)
-    return reader.load(paths)
+    text = ["line_id", *EXPORT_TEXT_FIELDS, "malformed", source]
+    schema = T.StructType([T.StructField(name, T.StringType()) for name in text])
+    lines = spark.read.schema(schema).options(
+        **DELIMITED | {"lineSep": line_end, "columnNameOfCorruptRecord": "malformed"}).csv(path)
+    return lines.withColumnRenamed(source, "file_name")
