@@ -19,9 +19,15 @@ def quarter_of(ts: str | Column) -> Column:
     return F.quarter(col(ts)).cast("int")
 
 
-def same_quarter(a: str | Column, b: str | Column) -> Column:
-    """1 when both timestamps fall in the same calendar quarter, year ignored; null gives 0."""
-    return F.when(quarter_of(a) == quarter_of(b), F.lit(1)).otherwise(F.lit(0))
+def same_quarter(a: str | Column, b: str | Column, match_year: bool = False) -> Column:
+    """1 when both timestamps fall in the same calendar quarter; null gives 0.
+
+    The year is ignored unless ``match_year`` is set.
+    """
+    same = quarter_of(a) == quarter_of(b)
+    if match_year:
+        same = same & (F.year(col(a)) == F.year(col(b)))
+    return F.when(same, F.lit(1)).otherwise(F.lit(0))
 
 
 def floor_days_between(start: str | Column, end: str | Column) -> Column:

@@ -43,26 +43,31 @@ def contains_flag(text: Column, needle: str, null_value: int | None = 1) -> Colu
     return flag if null_value is None else F.coalesce(flag, F.lit(null_value))
 
 
-def objective_flag_columns(objectives: str | Column = "objectives") -> dict[str, Column]:
-    """Ten keyword flags; accents matter, case does not; a null text sets all ten."""
+def objective_flag_columns(objectives: str | Column = "objectives", null_text: bool = False) -> dict[str, Column]:
+    """Ten keyword flags; accents matter, case does not; a null text sets all ten.
+
+    With ``null_text`` it sets none, as a text without keywords does.
+    """
     lowered = F.lower(col(objectives))
-    return {name: contains_flag(lowered, word) for name, word in OBJECTIVE_KEYWORDS}
+    return {name: contains_flag(lowered, word, 0 if null_text else 1) for name, word in OBJECTIVE_KEYWORDS}
 
 
-def client_flag_columns(client_name: str | Column = "client_name") -> dict[str, Column]:
+def client_flag_columns(client_name: str | Column = "client_name", null_text: bool = False,
+                        literal_sa: bool = False) -> dict[str, Column]:
     """Seven flags from the client's legal name.
 
     ``cli_sa`` is set by the literal ``s/a`` or by the pattern ``s.a.`` in which
     each dot is any character, so ``estado`` also sets it.  A null name leaves
-    ``cli_ltda`` and ``cli_estadual`` null, gives ``cli_sa`` 0 and the rest 1.
+    ``cli_ltda`` and ``cli_estadual`` null, gives ``cli_sa`` 0 and the rest 1.  With
+    ``literal_sa`` the dots of ``s.a.`` are dots, and with ``null_text`` all flags of a null name are 0.
     """
     lowered = F.lower(col(client_name))
     flags = {}
     for name, word in CLIENT_KEYWORDS:
-        null_value = None if name in NULLABLE_CLIENT_FLAGS else 1
+        null_value = 0 if null_text else None if name in NULLABLE_CLIENT_FLAGS else 1
         flags[name] = contains_flag(lowered, word, null_value)
-    sa = (lowered.contains(F.lit("s/a")) | lowered.rlike(r"(?s)s.a.")).cast("int")
-    flags["cli_sa"] = F.coalesce(sa, F.lit(0))
+    dotted = lowered.contains(F.lit("s.a.")) if literal_sa else lowered.rlike(r"(?s)s.a.")
+    flags["cli_sa"] = F.coalesce((lowered.contains(F.lit("s/a")) | dotted).cast("int"), F.lit(0))
     return {name: flags[name] for name in CLIENT_FLAG_ORDER}
 
 
@@ -72,14 +77,14 @@ def business_unit_parts(business_unit: str | Column = "business_unit") -> tuple[
     return F.get(pieces, 0), F.get(pieces, 1)
 
 
-def sales_unit_parts(sales_unit: str | Column = "sales_unit") -> tuple[Column, Column]:
+def sales_unit_parts(sales_unit: str | Column = "sales_unit", null_text: bool = False) -> tuple[Column, Column]:
     """(is_private, city) from 'City' or 'City (Sector)'.
 
     ``is_private`` is 1 when the text contains 'Privado' (case-sensitive) and 1
-    for a null text; the city is the text before the first '(' without trailing
+    for a null text (0 with ``null_text``); the city is the text before the first '(' without trailing
     whitespace.
     """
     text = col(sales_unit)
-    is_private = contains_flag(text, "Privado")
+    is_private = contains_flag(text, "Privado", 0 if null_text else 1)
     city = rtrim_whitespace(F.substring_index(text, "(", 1))
     return is_private, city

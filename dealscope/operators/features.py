@@ -68,10 +68,14 @@ def with_quarters(df: DataFrame) -> DataFrame:
     })
 
 
-def derive_features(df: DataFrame, with_client: bool = True) -> DataFrame:
-    """Add every single-row feature; source columns are kept for later steps."""
+def derive_features(df: DataFrame, with_client: bool = True, null_text: bool = False,
+                    literal_sa: bool = False) -> DataFrame:
+    """Add every single-row feature; source columns are kept for later steps.
+
+    ``null_text`` and ``literal_sa`` choose other rules for the flags; see ``functions.text``.
+    """
     unit, sub_unit = business_unit_parts("business_unit")
-    is_private, city = sales_unit_parts("sales_unit")
+    is_private, city = sales_unit_parts("sales_unit", null_text)
     cols = {
         "lead_weeks": lead_weeks("cadence_ts", "forecast_ts"),
         "map_missing": F.col("map_code").isNull().cast("int"),
@@ -79,10 +83,10 @@ def derive_features(df: DataFrame, with_client: bool = True) -> DataFrame:
         "city": city,
         "unit": unit,
         "sub_unit": sub_unit,
-        **objective_flag_columns("objectives"),
+        **objective_flag_columns("objectives", null_text),
     }
     if with_client:
-        cols.update(client_flag_columns("client_name"))
+        cols.update(client_flag_columns("client_name", null_text, literal_sa))
     out = with_date_parts(with_quarters(df)).withColumns(cols)
     return fill_defaults(out)
 

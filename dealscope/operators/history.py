@@ -21,9 +21,13 @@ def resolved_only(df: DataFrame) -> DataFrame:
     return df.where(F.col("outcome_ts").isNotNull())
 
 
-def exclude_outcome(df: DataFrame, value: str = INSTALMENT_CODE) -> DataFrame:
-    """Drop rows whose outcome equals ``value`` byte for byte; null and variants stay."""
-    return df.where(~F.col("outcome").eqNullSafe(F.lit(value)))
+def exclude_outcome(df: DataFrame, value: str = INSTALMENT_CODE, trim: bool = False) -> DataFrame:
+    """Drop rows whose outcome equals ``value`` byte for byte; null and variants stay.
+
+    With ``trim``, trailing whitespace doesn't count, so padded codes go as well.
+    """
+    outcome = rtrim_whitespace("outcome") if trim else F.col("outcome")
+    return df.where(~outcome.eqNullSafe(F.lit(value)))
 
 
 def dedup_reviews(df: DataFrame) -> DataFrame:
@@ -60,12 +64,13 @@ def outcome_label(df: DataFrame) -> DataFrame:
     return df.withColumn("won", won_flag("outcome"))
 
 
-def clean_history(df: DataFrame) -> DataFrame:
+def clean_history(df: DataFrame, trim: bool = False) -> DataFrame:
     """Resolved, deduplicated rows without instalments, outcome trimmed, ``won`` added.
 
     The order matters and is part of the definition: deduplicate resolved rows
     first, then drop rows whose *untrimmed* outcome is the instalment code, then
-    trim and label.  A padded instalment code therefore survives and counts as lost.
+    trim and label.  A padded instalment code therefore survives and counts as lost,
+    unless ``trim`` is set.
     """
-    kept = outcome_trim(exclude_outcome(dedup_reviews(resolved_only(df))))
+    kept = outcome_trim(exclude_outcome(dedup_reviews(resolved_only(df)), trim=trim))
     return kept.withColumn("won", won_flag("outcome", trim=False))

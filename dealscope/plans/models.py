@@ -92,7 +92,8 @@ def win_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_deal
 
 
-def _timing_split(spark: SparkSession, data_dir: str):
+def timing_split(spark: SparkSession, data_dir: str):
+    """All won rows, and their split: training features, later features and levels."""
     rows = TR.model_rows(reviews(spark, data_dir)).where(F.col("won") == 1)
     return rows, TR.prepare_split(rows, TIMING_LAYOUT)
 
@@ -112,7 +113,7 @@ def _once(make):
 def _timing_bundles(spark: SparkSession, data_dir: str, prepared=None
                     ) -> tuple[ModelBundle, ModelBundle]:
     """(holdout model, final model refitted on all won rows) of ``data_dir``."""
-    split = _once(lambda: prepared or _timing_split(spark, data_dir))
+    split = _once(lambda: prepared or timing_split(spark, data_dir))
 
     def holdout():
         _, (train, _, levels) = split()
@@ -139,7 +140,7 @@ def timing_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
     won rows; both are saved with the ordered manifest, and the final model's
     feature importances are written next to it.
     """
-    prepared = _timing_split(spark, data_dir)
+    prepared = timing_split(spark, data_dir)
     holdout, final = _timing_bundles(spark, data_dir, prepared)
     test = prepared[1][1]
     scored = holdout.score(test, ["row_id", "deal_id", "forecast_quarter", "on_time"]) \
@@ -176,7 +177,7 @@ def _forests(spark: SparkSession, data_dir: str) -> dict[str, ModelBundle]:
     Both read the same prepared rows, so whichever job needs them first fits
     the two concurrently and publishes both.
     """
-    prepared = _once(lambda: _timing_split(spark, data_dir)[1])
+    prepared = _once(lambda: timing_split(spark, data_dir)[1])
 
     def train(layout):
         def fit():
@@ -201,7 +202,7 @@ def top_k_features(spark: SparkSession, data_dir: str, k: int = 31, classifier=N
     if classifier is None:
         fitted = _forests(spark, data_dir)["forest_candidates"]
     else:
-        rows, _, levels = _timing_split(spark, data_dir)[1]
+        rows, _, levels = timing_split(spark, data_dir)[1]
         own = classifier.copy({classifier.labelCol: "_label", classifier.featuresCol: "features"})
         fitted = TR.fit_bundle(rows, "on_time", CANDIDATE_LAYOUT, levels, own)
     imp = fitted.importances(spark)

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealscope.functions.text import OBJECTIVE_KEYWORDS, business_unit_parts, sales_unit_parts
+from dealscope.functions.dates import same_quarter
+from dealscope.functions.labels import INSTALMENT_CODE, rtrim_whitespace
+from dealscope.functions.text import (OBJECTIVE_KEYWORDS, business_unit_parts, client_flag_columns, objective_flag_columns,
+                                      sales_unit_parts)
 from dealscope.operators import reports as R
 from dealscope.operators.history import clean_history
 from dealscope.plans.history import cleaned_labelled
@@ -253,3 +256,43 @@ g AS (SELECT DISTINCT y, q, a.n f, b.n t FROM m, s a, s b WHERE m.f IS NOT NULL)
 SELECT CAST(g.y AS INTEGER), CAST(g.q AS INTEGER), g.f, g.t, count(m.deal_id), count(DISTINCT m.deal_id)
 FROM g LEFT JOIN m ON g.y IS NOT DISTINCT FROM m.y AND g.q IS NOT DISTINCT FROM m.q AND g.f = m.f AND g.t = m.t
 GROUP BY ALL"""
+
+
+def option_impact_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many review rows, and deals, each other rule for labels and flags would change.
+
+    Each rule is judged alone against the defaults: ``match_year`` of the on-time label,
+    ``trim`` before instalments are dropped, ``null_text`` of the text flags and ``literal_sa`` of ``cli_sa``.
+    """
+    df = reviews(spark, data_dir).select("deal_id", "outcome", "outcome_ts", "forecast_ts", "sales_unit", "objectives",
+                                         "client_name")
+    close, is_instalment = ("outcome_ts", "forecast_ts"), lambda outcome: outcome.eqNullSafe(F.lit(INSTALMENT_CODE))
+
+    def flags(**rules: bool) -> Column:
+        clients = client_flag_columns("client_name", **rules)
+        null_text = rules.get("null_text", False)
+        return F.array(sales_unit_parts("sales_unit", null_text)[0], *objective_flag_columns("objectives", null_text).values(),
+                       *clients.values())
+
+    changed = {
+        "match_year": same_quarter(*close) != same_quarter(*close, match_year=True),
+        "trim": is_instalment(F.col("outcome")) != is_instalment(rtrim_whitespace("outcome")),
+        "null_text": ~flags().eqNullSafe(flags(null_text=True)),
+        "literal_sa": ~flags().eqNullSafe(flags(literal_sa=True)),
+    }
+    per_deal = df.groupBy("deal_id").agg(*[F.count_if(c).alias(name) for name, c in changed.items()])
+    totals = per_deal.agg(F.array(*[F.struct(F.lit(name).alias("option"), F.coalesce(F.sum(name), F.lit(0)).alias("rows"),
+                                             F.count_if(F.col(name) > 0).alias("deals")) for name in changed]).alias("options"))
+    return totals.select(F.inline("options"))
+
+
+OPTION_IMPACT_REPORT_SQL = f"""
+WITH changed AS (
+  SELECT deal_id, unnest([
+    {{'option': 'match_year', 'hit': quarter(outcome_ts) = quarter(forecast_ts) AND year(outcome_ts) <> year(forecast_ts)}},
+    {{'option': 'trim', 'hit': outcome <> '{INSTALMENT_CODE}' AND {trim('outcome')} = '{INSTALMENT_CODE}'}},
+    {{'option': 'null_text', 'hit': sales_unit IS NULL OR objectives IS NULL OR client_name IS NULL}},
+    {{'option': 'literal_sa', 'hit': regexp_matches(lower(client_name), '(?s)s.a.')
+      AND NOT contains(lower(client_name), 's/a') AND NOT contains(lower(client_name), 's.a.')}}], recursive := true)
+  FROM deal_reviews)
+SELECT option, count(*) FILTER (hit), count(DISTINCT deal_id) FILTER (hit) FROM changed GROUP BY option"""

@@ -86,3 +86,35 @@ def test_quantiles_within_rank_tolerance(spark, sf001):
             lo = values[max(0, int((q - 0.01) * len(values)) - 1)]
             hi = values[min(len(values) - 1, int((q + 0.01) * len(values)))]
             assert lo <= got <= hi
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_option_impact(spark, data_root, folder):
+    found = RP.option_impact_report(spark, f"{data_root}/{folder}")
+    assert_same(found, f"{data_root}/{folder}", RP.OPTION_IMPACT_REPORT_SQL)
+    assert sum(r["rows"] > 0 for r in found.collect()) >= 2
+
+
+def test_other_rules_can_be_chosen(spark):
+    import datetime as dt
+
+    from dealscope.functions.dates import same_quarter
+    from dealscope.operators import features as FT
+    from dealscope.operators import history as H
+    # made-up rows: a close one year late, a padded instalment, names with and without the abbreviation
+    day = dt.datetime(2018, 2, 1)
+    rows = spark.createDataFrame([("on_ultima_parcela_contrato ", day, day.replace(year=2019), "Casa do Estado", None, None),
+                                  ("aceita", day, day, "Delta S.A.", "x", "Recife (Privado)"), (None, day, None, None, "renovar", "Recife")],
+                                 "outcome string, forecast_ts timestamp_ntz, outcome_ts timestamp_ntz, client_name string, "
+                                 "objectives string, sales_unit string")
+    assert [tuple(r) for r in rows.select(same_quarter("outcome_ts", "forecast_ts"),
+                                          same_quarter("outcome_ts", "forecast_ts", match_year=True)).collect()] == [(1, 0), (1, 1), (0, 0)]
+    assert (H.exclude_outcome(rows).count(), H.exclude_outcome(rows, trim=True).count()) == (3, 2)
+    whole = rows.withColumns({c: F.lit(None).cast(t) for c, t in (
+        ("business_unit", "string"), ("cadence_ts", "timestamp_ntz"), ("map_code", "string"), ("review_quarter", "int"),
+        ("area", "string"), ("risk", "string"))})
+    flags = ["cli_sa", "cli_ltda", "cli_federal", "obj_renov", "is_private"]
+    assert [tuple(r) for r in FT.derive_features(whole).select(*flags).collect()] == [
+        (1, 0, 0, 1, 1), (1, 0, 0, 0, 1), (0, None, 1, 1, 0)]
+    assert [tuple(r) for r in FT.derive_features(whole, null_text=True, literal_sa=True).select(*flags).collect()] == [
+        (0, 0, 0, 0, 0), (1, 0, 0, 0, 1), (0, 0, 0, 1, 0)]
