@@ -31,8 +31,8 @@ from dealscope.sources.tables import manifests
 # Boosted trees: 100 rounds of depth-3 trees, learning rate 0.1, 70% of the
 # features tried at each split, fixed seed.
 GBT_SETTINGS = dict(maxIter=100, maxDepth=3, stepSize=0.1, featureSubsetStrategy="0.7", seed=10)
-# Importance forest: 500 trees, one randomly chosen feature per split, fixed seed.
-FOREST_SETTINGS = dict(numTrees=500, featureSubsetStrategy="1", seed=30, maxDepth=10)
+# Importance forest: 500 trees as deep as Spark grows them, one randomly chosen feature per split, fixed seed.
+FOREST_SETTINGS = dict(numTrees=500, featureSubsetStrategy="1", seed=30, maxDepth=30, maxMemoryInMB=512)
 
 # Review columns the labels and features read; notes, ids and post-outcome
 # amounts are left out before anything is materialised.
@@ -64,10 +64,12 @@ def model_rows(reviews: DataFrame) -> DataFrame:
 
 
 ROWS_PER_PARTITION = 10_000
+# Many trees at once make a row so costly that even small inputs are worth all cores.
+FOREST_ROWS_PER_PARTITION = 250
 
 
-def training_input(train: DataFrame, label: str, layout: Layout, levels: DataFrame, widths: dict[str, int]
-                   ) -> tuple[DataFrame, list[str]]:
+def training_input(train: DataFrame, label: str, layout: Layout, levels: DataFrame, widths: dict[str, int],
+                   many_trees: bool = False) -> tuple[DataFrame, list[str]]:
     """Assembled rows with ``_label``, ready to fit, and the names of inputs they lack.
 
     Tree learners run several jobs per tree level, so the assembled input is
@@ -77,7 +79,8 @@ def training_input(train: DataFrame, label: str, layout: Layout, levels: DataFra
     """
     assembled, filled = assemble(train.withColumn("_label", F.col(label).cast("double")),
                                  layout, levels, widths, ["_label"])
-    parts = max(1, -(-train.count() // ROWS_PER_PARTITION))
+    count, cores = train.count(), train.sparkSession.sparkContext.defaultParallelism
+    parts = max(1, -(-count // ROWS_PER_PARTITION), min(cores, count // FOREST_ROWS_PER_PARTITION) if many_trees else 1)
     return assembled.repartition(parts).cache(), filled
 
 
@@ -85,7 +88,7 @@ def fit_bundle(train: DataFrame, label: str, layout: Layout, levels: DataFrame,
                estimator=None, algorithm: str = "gbt") -> ModelBundle:
     """Fit the estimator on ``label`` with the inputs of ``layout``, whose ``levels`` are given."""
     widths = level_widths(levels)
-    assembled, filled = training_input(train, label, layout, levels, widths)
+    assembled, filled = training_input(train, label, layout, levels, widths, algorithm == "forest")
     model = (estimator or gbt("_label")).fit(assembled)
     assembled.unpersist()
     return ModelBundle(model, layout, levels, widths, algorithm, filled)
@@ -93,7 +96,7 @@ def fit_bundle(train: DataFrame, label: str, layout: Layout, levels: DataFrame,
 
 def fit_levels(train: DataFrame, layout: Layout) -> DataFrame:
     """The levels of the layout's groups and of the focus flag among the training rows."""
-    return level_positions(train, ["focus", *layout_groups(layout)])
+    return level_positions(train, ["focus", *layout_groups(layout)]).checkpoint(eager=True)
 
 
 def prepare_split(rows: DataFrame, layout: Layout, threshold: int = S.DEFAULT_THRESHOLD):
