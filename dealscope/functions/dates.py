@@ -19,6 +19,17 @@ def quarter_of(ts: str | Column) -> Column:
     return F.quarter(col(ts)).cast("int")
 
 
+def quarter_start(ts: str | Column) -> Column:
+    """Midnight of the first day of the quarter; a date in between keeps it free of time zones."""
+    return F.make_date(F.year(col(ts)), F.quarter(col(ts)) * 3 - 2, F.lit(1)).cast("timestamp_ntz")
+
+
+def hour_start(ts: str | Column) -> Column:
+    """Beginning of the clock hour, free of time zones."""
+    t = col(ts)
+    return F.make_timestamp_ntz(F.year(t), F.month(t), F.day(t), F.hour(t), F.lit(0), F.lit(0))
+
+
 def same_quarter(a: str | Column, b: str | Column, match_year: bool = False) -> Column:
     """1 when both timestamps fall in the same calendar quarter; null gives 0.
 

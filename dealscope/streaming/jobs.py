@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dealscope.functions.dates import hour_start
 from dealscope.models.bundle import ModelBundle
 from dealscope.operators import history as H
 from dealscope.operators import labels as L
@@ -16,7 +17,6 @@ from dealscope.streaming.common import batch_path, run_available, table_stream
 STREAM_INGEST_COLUMNS = ["row_id", "source_file", "deal_id", "cadence_id", "cadence_ts",
                          "forecast_ts", "outcome_ts", "outcome", "review_quarter",
                          "seller_probability", "amount", "area", "manager"]
-DEAL_BUCKETS = 64
 
 
 def ingest_exports(spark: SparkSession, source: str, base: str,
@@ -95,40 +95,43 @@ def request_stream_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def count_reply_status(spark: SparkSession, source: str, base: str,
                        max_files_per_trigger: int | None = None,
-                       watermark: str | None = None) -> DataFrame:
-    """Replies per clock hour and status, kept exact whatever the arrival order.
-
-    The hourly counts are a stateful streaming aggregation; every micro-batch
-    appends the windows it changed, with their new totals, to its own folder.
-    The result is each window's latest total.  By default no watermark is set,
-    so no reply is ever dropped as late; the state holds one counter per hour
-    and status, which grows with the time span covered, not with the data
-    volume.  With ``watermark`` (for example ``"2 hours"``) each hour is
-    appended once, when the watermark passes its end, and its state is then
-    dropped; replies arriving later than that are discarded by Spark.
+                       delay: str = "2 hours") -> DataFrame:
+    """Replies per clock hour and status; each hour is appended once, when it closes.
+
+    An hour closes when a reply arrives that is ``delay`` later than its end.  ``<base>/closed``
+    gets its counts then; a reply that comes later still is appended to it as a row of its own,
+    marked ``late``, so none is lost.  The hours still open at the end of the
+    input are written to ``<base>/open``, anew on every run.  The result adds all of them up.
+    What a batch appends follows from the batches before it and the batch itself, so one
+    that is repeated after a stop writes the same rows over its own.
     """
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    # Event time as an instant: the zone-free reply time read as UTC, so hours
-    # follow the wall clock whatever the session time zone is.
-    event = F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, F.col("received_ts")))
-    stream = table_stream(spark, source, "score_replies", max_files_per_trigger) \
-        .withColumn("event_ts", event)
-    if watermark:
-        stream = stream.withWatermark("event_ts", watermark)
-    start = F.timestamp_add("MICROSECOND", F.unix_micros(F.col("w.start")), epoch)
-    counts = (stream.groupBy(F.window("event_ts", "1 hour").alias("w"), "status")
-              .agg(F.count(F.lit(1)).alias("replies"))
-              .select(start.alias("window_start"), "status", "replies"))
+    counts = "window_start timestamp_ntz, status int, replies long, latest timestamp_ntz, batch int"
+    closes = F.col("window_start") + F.expr("INTERVAL 1 HOUR") + F.expr(f"INTERVAL {delay}")
+    keys = ["window_start", "status"]
+
+    def with_closing(batch_id: int) -> DataFrame:
+        """All counts up to a batch, and whether their hour was closed before it (``past``) and after it (``now``)."""
+        seen = spark.read.schema(counts).parquet(f"{base}/counts").where(F.col("batch") <= batch_id)
+        before = F.when(F.col("batch") < batch_id, F.col("latest"))
+        past, now = seen.agg(F.max(before).cast("string"), F.max("latest").cast("string")).first()
+        reached = [F.coalesce(closes <= F.lit(moment).cast("timestamp_ntz"), F.lit(False)) for moment in (past, now)]
+        return seen.withColumns({"past": reached[0], "now": reached[1]})
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(batch_path(f"{base}/updates", batch_id))
-
-    run_available(counts, f"{base}/checkpoint", handle,
-                  output_mode="append" if watermark else "update")
-    updates = spark.read.schema("window_start timestamp_ntz, status int, replies long, batch int") \
-        .parquet(f"{base}/updates")
-    latest = F.max_by(F.col("replies"), F.col("batch"))
-    return updates.groupBy("window_start", "status").agg(latest.alias("replies"))
+        batch.groupBy(hour_start("received_ts").alias("window_start"), "status").agg(
+            F.count(F.lit(1)).alias("replies"), F.max("received_ts").alias("latest")) \
+            .write.mode("overwrite").parquet(batch_path(f"{base}/counts", batch_id))
+        new = with_closing(batch_id).where(F.col("now") & (~F.col("past") | (F.col("batch") == batch_id)))
+        new.groupBy(*keys, F.col("past").alias("late")).agg(F.sum("replies").alias("replies")) \
+            .write.mode("overwrite").parquet(batch_path(f"{base}/closed", batch_id))
+
+    run_available(table_stream(spark, source, "score_replies", max_files_per_trigger), f"{base}/checkpoint", handle)
+    last = spark.read.schema(counts).parquet(f"{base}/counts").agg(F.max("batch")).first()[0]
+    still_open = with_closing(-1 if last is None else last).where(~F.col("now"))
+    still_open.groupBy(*keys).agg(F.sum("replies").alias("replies")).write.mode("overwrite").parquet(f"{base}/open")
+    closed = spark.read.schema("window_start timestamp_ntz, status int, late boolean, replies long").parquet(f"{base}/closed")
+    whole = closed.select(*keys, "replies").unionByName(spark.read.parquet(f"{base}/open"))
+    return whole.groupBy(*keys).agg(F.sum("replies").alias("replies"))
 
 
 def reply_status_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,39 +143,26 @@ def maintain_area_labels(spark: SparkSession, source: str, base: str,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep every review's area label current as new review rows arrive.
 
-    Per micro-batch: the batch's rows are appended to a row log partitioned by
-    deal bucket; the deals the batch touches are re-labelled from all of their
-    logged rows (reading only their buckets) with the batch operator; their
-    labels are written as that batch's revision.  The table is each row's
-    latest revision, so earlier labels of a deal are revised when a later won
-    review changes its closed areas, and the result does not depend on arrival
-    order or batching.
+    Two streams read the rows.  One stores each row once, with its deal, area and won flag.
+    The other keeps, as its state, the largest won review of each deal and area, and
+    writes those that a batch changed.  A row's label follows from both: its area is
+    closed if no other area of the deal has a later won review.  So a later review
+    revises the labels of all earlier ones without reading them again, and the result does
+    not depend on arrival order or batching.
     """
-    stream = table_stream(spark, source, "deal_reviews", max_files_per_trigger).select(
-        "row_id", "deal_id", "cadence_id", "area", "outcome")
-    bucket = F.pmod(F.xxhash64("deal_id"), F.lit(DEAL_BUCKETS)).cast("int")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = H.outcome_label(batch).drop("outcome").withColumn("bucket", bucket)
-        rows.write.mode("overwrite").partitionBy("bucket").parquet(
-            batch_path(f"{base}/rows", batch_id))
-        touched = rows.select("deal_id", "bucket").distinct().checkpoint(eager=True)
-        buckets = [r["bucket"] for r in touched.select("bucket").distinct().collect()]
-        log = (spark.read.schema("row_id long, deal_id long, cadence_id long, area string, "
-                                 "won int, batch int, bucket int")
-               .parquet(f"{base}/rows")
-               .where((F.col("batch") <= batch_id) & F.col("bucket").isin(*buckets)))
-        deal_rows = log.join(touched.select("deal_id"), "deal_id", "left_semi") \
-            .dropDuplicates(["row_id"])
-        labelled = L.with_area_won(deal_rows).select("row_id", "deal_id", "won", "area_won")
-        labelled.write.mode("overwrite").parquet(batch_path(f"{base}/labels", batch_id))
-
-    run_available(stream, f"{base}/checkpoint", handle)
-    revisions = spark.read.schema("row_id long, deal_id long, won int, area_won int, batch int") \
-        .parquet(f"{base}/labels")
-    latest = F.max_by(F.struct("deal_id", "won", "area_won"), F.col("batch"))
-    return revisions.groupBy("row_id").agg(latest.alias("_l")).select(
-        "row_id", "_l.deal_id", "_l.won", "_l.area_won")
+    stream = H.outcome_label(table_stream(spark, source, "deal_reviews", max_files_per_trigger).select(
+        "row_id", "deal_id", "cadence_id", "area", "outcome"))
+    won_areas = stream.where("won = 1").groupBy("deal_id", "area").agg(F.max("cadence_id").alias("cadence_id"))
+
+    def store(table: str):
+        return lambda batch, batch_id: batch.write.mode("overwrite").parquet(batch_path(f"{base}/{table}", batch_id))
+
+    run_available(stream.select("row_id", "deal_id", "area", "won"), f"{base}/rows-checkpoint", store("rows"))
+    run_available(won_areas, f"{base}/areas-checkpoint", store("areas"), output_mode="update")
+    areas = spark.read.schema("deal_id long, area string, cadence_id long").parquet(f"{base}/areas")
+    rows = spark.read.schema("row_id long, deal_id long, area string, won int").parquet(f"{base}/rows")
+    closed = L.closed_pairs(areas.withColumn("won", F.lit(1)))
+    return L.with_area_won(rows, closed).select("row_id", "deal_id", "won", "area_won")
 
 
 def area_label_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from dealscope.functions.dates import hour_start, quarter_start
 from dealscope.plans import backtest as BT
 from tests.oracle import assert_same
 
@@ -41,3 +42,14 @@ def test_back_dated_reviews_describe_a_deal_from_their_date_on(spark):
                                          "cadence_ts timestamp_ntz, forecast_ts timestamp_ntz")
         found = BT.forecast_at_quarter_start(df).where(F.col("quarter_ts") < dt.datetime(2019, 7, 1))
         assert {(r["quarter_ts"], r["row_id"]) for r in found.collect()} == expected
+
+
+def test_quarters_begin_at_midnight_in_any_zone(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:  # a zone in which clocks once skipped midnight, made-up dates around that
+        spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+        row = spark.sql("SELECT TIMESTAMP_NTZ '2017-10-15 00:30:00' AS t, TIMESTAMP_NTZ '1969-02-03 04:05:06' AS u")
+        found = row.select(quarter_start("t"), hour_start("t"), quarter_start("u"), hour_start("u")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert list(found) == [dt.datetime(2017, 10, 1), dt.datetime(2017, 10, 15), dt.datetime(1969, 1, 1), dt.datetime(1969, 2, 3, 4)]

@@ -1,5 +1,6 @@
 """Streaming jobs equal their batch counterparts across batching, order and restarts."""
 
+import datetime as dt
 import os
 
 import pyarrow.parquet as pq
@@ -112,13 +113,45 @@ def test_reply_status_with_watermark_appends_closed_hours(spark, odd, incoming,
     assert result.groupBy("window_start", "status").count().where("count > 1").count() == 0
 
 
+def test_hours_are_appended_once_and_late_replies_counted(spark, incoming, scratch):
+    # made-up replies: the third file holds one for an hour that the second has closed
+    base = os.path.join(scratch, "hours")
+    day = dt.datetime(2019, 9, 1)
+
+    def run(i, *hours):
+        spark.createDataFrame([(f"r{h}", day + dt.timedelta(hours=h), 200, None) for h in hours],
+                              "request_id string, received_ts timestamp_ntz, status int, body string") \
+            .write.parquet(os.path.join(incoming, f"score_replies-{i}.parquet"))
+        result = {(r.window_start.hour, r.replies) for r in SJ.count_reply_status(spark, incoming, base, 1, "1 hour").collect()}
+        return result, {(r.window_start.hour, r.replies, r.late) for r in spark.read.parquet(f"{base}/closed").collect()}
+
+    assert run(0, 1.2, 1.5, 2.1) == ({(1, 2), (2, 1)}, set())
+    closed = {(1, 3, False), (2, 1, False)}
+    assert run(1, 1.9, 5.5) == ({(1, 3), (2, 1), (5, 1)}, closed)
+    assert run(2, 1.1, 5.6) == ({(1, 4), (2, 1), (5, 2)}, closed | {(1, 1, True)})
+    again = SJ.count_reply_status(spark, incoming, base, 1, "1 hour")
+    assert {(r.window_start.hour, r.replies) for r in again.collect()} == {(1, 4), (2, 1), (5, 2)}
+
+
+def test_each_row_is_stored_once_while_its_label_changes(spark, incoming, scratch):
+    # made-up reviews of one deal: each later won review closes another area
+    base = os.path.join(scratch, "labels")
+    labels = []
+    for i, area in enumerate(["A", "B", None]):
+        spark.createDataFrame([(i, 1, i, area, "aceita")], "row_id long, deal_id long, cadence_id long, area string, outcome string") \
+            .write.parquet(os.path.join(incoming, f"deal_reviews-{i}.parquet"))
+        labels.append({r.row_id: r.area_won for r in SJ.maintain_area_labels(spark, incoming, base).collect()})
+        assert spark.read.parquet(f"{base}/rows").count() == i + 1
+    assert labels == [{0: 1}, {0: 0, 1: 1}, {0: 0, 1: 0, 2: 1}]
+
+
 def test_reply_hours_do_not_depend_on_session_zone(spark, odd, incoming, scratch):
     import shutil
     shutil.copy(os.path.join(odd, "score_replies.parquet"),
                 os.path.join(incoming, "score_replies-0.parquet"))
     before = spark.conf.get("spark.sql.session.timeZone")
     try:
-        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
         shifted = rows(SJ.count_reply_status(spark, incoming, os.path.join(scratch, "tz")))
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
