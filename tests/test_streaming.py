@@ -120,7 +120,7 @@ def test_hours_are_appended_once_and_late_replies_counted(spark, incoming, scrat
 
     def run(i, *hours):
         spark.createDataFrame([(f"r{h}", day + dt.timedelta(hours=h), 200, None) for h in hours],
-                              "request_id string, received_ts timestamp_ntz, status int, body string") \
+                              "request_id string, received_ts timestamp_ntz, status int, body string").coalesce(1) \
             .write.parquet(os.path.join(incoming, f"score_replies-{i}.parquet"))
         result = {(r.window_start.hour, r.replies) for r in SJ.count_reply_status(spark, incoming, base, 1, "1 hour").collect()}
         return result, {(r.window_start.hour, r.replies, r.late) for r in spark.read.parquet(f"{base}/closed").collect()}
