@@ -20,6 +20,7 @@ class Stored:
         """Write ``df`` and read it back, which cuts its lineage."""
         df.write.option("compression", "zstd").parquet(f"{self.base}/{name}")
         self.made.add(name)
+        self.spark._jvm.System.gc()  # Spark deletes the shuffle files behind the table once their plan is collected
         return self.spark.read.schema(df.schema).parquet(f"{self.base}/{name}")
 
     def drop(self, *names: str) -> None:
