@@ -9,9 +9,8 @@ The closed set is computed from a partially aggregated group-by per deal-area
 (its largest won review) instead of a window over each deal's rows, so one very
 large deal never lands in a single task: an area is closed exactly when its own
 largest won review equals the deal's.  The deal's maximum is a window over that
-small aggregate, which holds one row per area of a deal.  Because no join is
-involved, the aggregate reads the same plan as the labelled rows and Spark
-reuses its shuffle instead of recomputing the input.
+small aggregate, which holds one row per area of a deal.  The rows are then joined
+with the closed areas.
 """
 
 from __future__ import annotations
