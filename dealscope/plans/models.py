@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dealscope.functions.dates import same_quarter
-from dealscope.functions.labels import won_flag
 from dealscope.models import training as TR
 from dealscope.models.bundle import (ModelBundle, load_or_train, load_or_train_many,
                                      published_bundle)

@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from dealscope.functions.dates import lead_weeks, quarter_of, same_quarter, text_to_timestamp
 from dealscope.functions.labels import probability_stage, rtrim_whitespace, won_flag
