@@ -6,8 +6,8 @@ order.  Texts agree on it only if they share those shingles in the same order,
 so the chance follows their edit similarity.  Each text gets several sketches.
 Texts that agree on one are first compared with one of them by a banded alignment,
 and the links that hold are joined into groups.  Then all pairs that agree on a
-sketch but are still in different groups are compared too, unless their signatures
-show that they are far from alike.
+sketch but are still in different groups are compared by their shingles where they
+lie, and only those that are alike go on to the alignment.
 """
 
 from __future__ import annotations
@@ -20,15 +20,15 @@ from pyspark.sql import functions as F
 
 from dealscope.llm.alignment import SHINGLE, align, shingle_hashes, words_of
 from dealscope.llm.components import components
+from dealscope.llm.storage import Stored
 from dealscope.llm.wordids import slices
-from dealscope.session import work_dir
 
 SKETCHES = 12
 MINIMA = 2  # shingles in a sketch
 SIMILARITY = 0.8
-BINS = 64  # bytes of a signature
-LEAST_BINS = 32  # equal bytes of two texts worth comparing; at a similarity of 0.8 about 51 are, give or take 3
-BLOCK = 500  # texts whose signatures are compared at once
+SAMPLE = 512  # shingles kept of a text for a comparison; most texts have fewer
+MARGIN = 0.07  # four times the error of a similarity that is estimated from a full sample
+BLOCK = 1000  # texts whose samples are compared at once
 
 
 def numbered(shingles: np.ndarray) -> np.ndarray:
@@ -42,15 +42,28 @@ def numbered(shingles: np.ndarray) -> np.ndarray:
     return labelled
 
 
-def signature(shingles: np.ndarray) -> bytes:
-    """One byte of the smallest hash in each of ``BINS`` equal ranges; zero where there is none."""
+def sample(shingles: np.ndarray) -> np.ndarray:
+    """The ``SAMPLE`` smallest hashes of a text's shingles in ascending order, or all if there are fewer."""
     mixed = numbered(shingles) * np.uint64(0x9FB21C651E98DF25)
     mixed ^= mixed >> np.uint64(32)
-    mixed = np.sort(mixed * np.uint64(0xD6E8FEB86659FD93))
-    bins, first = np.unique(mixed >> np.uint64(58), return_index=True)
-    found = np.zeros(BINS, np.uint8)
-    found[bins.astype(np.int64)] = mixed[first] & np.uint64(255)
-    return found.tobytes()
+    return np.unique((mixed * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(32)).astype(np.uint32))[:SAMPLE]
+
+
+def worth_aligning(own: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
+    """Whether each of the ``others`` can be as similar as ``SIMILARITY`` to ``own``, all given by their samples.
+
+    Two whole samples are compared exactly, whatever the order of their shingles.
+    A cut one tells only of the hashes up to its last, so it gets a margin.
+    """
+    sizes = np.array([len(o) for o in others])
+    starts, flat = np.cumsum(sizes) - sizes, np.concatenate(others)
+    last = np.iinfo(np.uint32).max
+    reach = own[-1] if len(own) == SAMPLE else last
+    reaches = np.where(sizes == SAMPLE, flat[starts + sizes - 1], last)
+    common = np.add.reduceat(own[np.minimum(np.searchsorted(own, flat), len(own) - 1)] == flat, starts, dtype=np.int64)
+    either = np.searchsorted(own, reaches, side="right") + np.add.reduceat(flat <= reach, starts, dtype=np.int64) - common
+    cut = (sizes == SAMPLE) | (len(own) == SAMPLE)
+    return common >= (SIMILARITY - 1e-9 - MARGIN * cut) * either
 
 
 def order_sketches(shingles: np.ndarray) -> list[int]:
@@ -98,7 +111,7 @@ def near_duplicate_links(texts: DataFrame) -> DataFrame:
     another for each sketch.  What this leaves in different groups is compared pair
     by pair, so links connect each group without listing all of its pairs.
     """
-    work_dir(texts.sparkSession)
+    store = Stored(texts.sparkSession, "near-copies")
 
     def sketch(batches):
         import pyarrow as pa
@@ -110,66 +123,91 @@ def near_duplicate_links(texts: DataFrame) -> DataFrame:
             shingles = [shingle_hashes(words[i]) for i in some]
             yield pa.record_batch([batch["key"].take(pa.array(some, pa.int64())),
                                    pa.array([xxh3_128_digest(" ".join(words[i])) for i in some], pa.binary()),
-                                   pa.array(map(order_sketches, shingles), pa.list_(pa.int64())),
-                                   pa.array(map(signature, shingles), pa.binary())], ["key", "words", "sketches", "signature"])
+                                   pa.array(map(order_sketches, shingles), pa.list_(pa.int64()))], ["key", "words", "sketches"])
 
-    every = texts.mapInArrow(sketch, "key string, words binary, sketches array<long>, signature binary").checkpoint()
-    ones = every.groupBy("words").agg(F.min(F.struct("key", "sketches", "signature")).alias("one")).select("words", "one.*").checkpoint()
-    same = (every.select(F.col("key").alias("a"), "words").distinct().join(ones.select("words", F.col("key").alias("b")), "words")
-            .where("a != b").select("a", "b", F.lit(1.0).alias("similarity")))
+    every = store.table(texts.mapInArrow(sketch, "key string, words binary, sketches array<long>"), "every")
+    ones = store.table(every.groupBy("words").agg(F.min(F.struct("key", "sketches")).alias("one")).select("words", "one.*"), "ones")
+    same = store.table(every.select(F.col("key").alias("a"), "words").distinct()
+                       .join(ones.select("words", F.col("key").alias("b")), "words")
+                       .where("a != b").select("a", "b", F.lit(1.0).alias("similarity")), "same")
+    store.drop("every")
 
     sketches = ones.select("key", F.explode("sketches").alias("sketch"))
     turn = F.struct(F.xxhash64("sketch", "key").alias("turn"), "key")
-    centres = (sketches.groupBy("sketch").agg(F.min(turn)["key"].alias("b"), F.count(F.lit(1)).alias("n"))
-               .where("n > 1").checkpoint())
-    pairs = (sketches.join(centres, "sketch").where("key != b")
-             .select(F.greatest("key", "b").alias("a"), F.least("key", "b").alias("b")).distinct().checkpoint())
-    links = verified(texts, pairs).checkpoint()
-    rest = separate_pairs(ones, sketches.join(centres.where("n > 2").select("sketch", "n"), "sketch"), links)
-    return same.union(links).union(verified(texts, rest.join(pairs, ["a", "b"], "left_anti").checkpoint()))
+    centres = store.table(sketches.groupBy("sketch").agg(F.min(turn)["key"].alias("b"), F.count(F.lit(1)).alias("n"))
+                          .where("n > 1"), "centres")
+    members = store.table(sketches.join(centres, "sketch"), "members")
+    own = store.table(texts.groupBy("key").agg(F.first("text").alias("text"))
+                      .join(members.select("key").distinct(), "key", "left_semi"), "own")
+    pairs = store.table(members.where("key != b")
+                        .select(F.greatest("key", "b").alias("a"), F.least("key", "b").alias("b")).distinct(), "pairs")
+    links = store.table(verified(own, pairs), "links")
+
+    groups = components(links).toDF("key", "root")
+    rooted = store.table(members.where("n > 2").select("sketch", "key", "n").join(groups, "key", "left")
+                         .withColumn("root", F.coalesce("root", "key")), "rooted")
+    mixed = rooted.groupBy("sketch").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least != most")
+    apart = store.table(rooted.join(mixed.select("sketch"), "sketch"), "apart")
+    store.drop("rooted", "members", "centres")
+    rest = store.table(separate_pairs(apart, ones, own).join(pairs, ["a", "b"], "left_anti"), "rest")
+    store.drop("apart", "ones", "pairs")
+    found = store.table(same.union(links).union(verified(own, rest)), "found")
+    store.drop("rest", "own", "links", "same")
+    return found
 
 
-def separate_pairs(ones: DataFrame, members: DataFrame, links: DataFrame) -> DataFrame:
-    """Pairs ``a``, ``b`` that agree on a sketch, are not in one group of ``links``, and have like signatures.
+def separate_pairs(members: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataFrame:
+    """Pairs ``a``, ``b`` that agree on a sketch, have different roots, and have like shingles.
 
-    ``members`` has ``sketch``, ``key`` and ``n``, the texts with that sketch.  Large
-    sets are cut into blocks, and each two blocks are a row of their own.
+    ``members`` has ``sketch``, ``key``, ``root`` and ``n``, the texts with that
+    sketch.  Large sets are cut into blocks, and each two blocks are a row of their
+    own.  Two texts are compared only under the first sketch that they share.
     """
+    def sampled(batches):
+        import pyarrow as pa
+
+        for batch in slices(batches, "text"):
+            found = [sample(shingle_hashes(words_of(t))).tobytes() for t in batch["text"].to_pylist()]
+            yield pa.record_batch([batch["key"], pa.array(found, pa.binary())], ["key", "sample"])
+
     def compare(batches):
         import pyarrow as pa
 
         for batch in batches:
-            found: set[tuple[str, str]] = set()
-            for rows in batch["rows"]:
+            found: list[tuple[str, str]] = []
+            for sketch, pair, rows in zip(batch["sketch"].to_pylist(), batch["pair"].to_pylist(), batch["rows"]):
                 rows = rows.as_py()
-                signs = np.frombuffer(b"".join(r["signature"] for r in rows), np.uint8).reshape(-1, BINS)
+                samples = [np.frombuffer(r["sample"], np.uint32) for r in rows]
+                sketches = np.array([r["sketches"] for r in rows])
                 roots = np.unique([r["root"] for r in rows], return_inverse=True)[1]
+                own = np.array([r["own"] for r in rows])
                 for i in range(len(rows) - 1):
-                    like = np.count_nonzero(signs[i + 1:] == signs[i], axis=1) >= LEAST_BINS
-                    for j in np.flatnonzero(like & (roots[i + 1:] != roots[i])).tolist():
-                        a, b = rows[i]["key"], rows[i + 1 + j]["key"]
-                        found.add((max(a, b), min(a, b)))
-            yield pa.record_batch([pa.array(c, pa.string()) for c in list(zip(*found)) or [[]] * 2], ["a", "b"])
-
-    known = (ones.select("key", "signature").join(components(links).toDF("key", "root"), "key", "left")
-             .withColumn("root", F.coalesce("root", "key")))
-    members = members.join(known, "key").checkpoint()
-    mixed = members.groupBy("sketch").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least != most")
+                    rest = slice(i + 1, None)
+                    first = np.argmax(sketches[rest] == sketches[i], axis=1)
+                    here = (roots[rest] != roots[i]) & (sketches[i][first] == sketch)
+                    if pair["i"] != pair["j"]:
+                        here &= own[rest] != own[i]  # each block is compared with itself in a row of its own
+                    others = (np.flatnonzero(here) + i + 1).tolist()
+                    if others:
+                        like = worth_aligning(samples[i], [samples[j] for j in others])
+                        found += [(rows[i]["key"], rows[j]["key"]) for j, ok in zip(others, like) if ok]
+            yield pa.record_batch([pa.array([f(p) for p in found], pa.string()) for f in (max, min)], ["a", "b"])
+
+    needed = members.select("key").distinct()
+    known = (texts.join(needed, "key", "left_semi").mapInArrow(sampled, "key string, sample binary")
+             .join(sketches.select("key", "sketches"), "key"))
     blocks = F.ceil(F.col("n") / BLOCK)
-    own = F.pmod(F.xxhash64("key"), blocks)
-    return (members.join(mixed.select("sketch"), "sketch")
-            .withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
-            .groupBy("sketch", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
-            .agg(F.collect_list(F.struct("key", "root", "signature")).alias("rows")).select("rows")
+    return (members.join(known, "key")
+            .withColumn("own", F.pmod(F.xxhash64("key"), blocks))
+            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+            .groupBy("sketch", F.struct(F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")).alias("pair"))
+            .agg(F.collect_list(F.struct("key", "root", "own", "sketches", "sample")).alias("rows"))
             .mapInArrow(compare, "a string, b string").distinct())
 
 
 def verified(texts: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs ``a``, ``b`` of keys whose texts are alike, with their ``similarity``."""
-    needed = pairs.select("a").union(pairs.select("b")).distinct()
-    own = (texts.groupBy("key").agg(F.first("text").alias("text"))
-           .join(needed.toDF("key"), "key", "left_semi").checkpoint())
-    both = (pairs.join(own.toDF("a", "text_a"), "a").join(own.toDF("b", "text_b"), "b"))
+    """The pairs ``a``, ``b`` of keys whose texts are alike, with their ``similarity``.  ``texts`` has each key once."""
+    both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
 
     def verify(batches):
         import pyarrow as pa
@@ -193,7 +231,7 @@ def near_duplicate_groups(docs: DataFrame, text_col: str = "text") -> DataFrame:
     of each other.
     """
     keyed = docs.withColumn("text_key", F.md5(F.coalesce(text_col, F.lit(""))))
-    links = near_duplicate_links(keyed.select(F.col("text_key").alias("key"), F.col(text_col).alias("text"))).checkpoint()
+    links = near_duplicate_links(keyed.select(F.col("text_key").alias("key"), F.col(text_col).alias("text")))
     counts = links.select(F.explode(F.array("a", "b")).alias("text_key")).groupBy("text_key").agg(F.count(F.lit(1)).alias("_links"))
     groups = components(links).toDF("text_key", "_root").join(counts, "text_key")
     return (keyed.drop("group_key", "n_links").join(groups, "text_key", "left")
