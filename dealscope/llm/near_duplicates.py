@@ -230,24 +230,26 @@ def near_duplicate_groups(docs: DataFrame, text_col: str = "text") -> DataFrame:
     texts); columns of these names are replaced.  Null and empty texts are copies
     of each other.
     """
-    keyed = docs.withColumn("text_key", F.md5(F.coalesce(text_col, F.lit(""))))
-    links = near_duplicate_links(keyed.select(F.col("text_key").alias("key"), F.col(text_col).alias("text")))
-    counts = links.select(F.explode(F.array("a", "b")).alias("text_key")).groupBy("text_key").agg(F.count(F.lit(1)).alias("_links"))
-    groups = components(links).toDF("text_key", "_root").join(counts, "text_key")
-    return (keyed.drop("group_key", "n_links").join(groups, "text_key", "left")
-            .withColumns({"group_key": F.coalesce("_root", "text_key"), "n_links": F.coalesce("_links", F.lit(0))})
-            .drop("_root", "_links"))
+    added = ("text_key", "group_key", "n_links")
+    rows = docs.select(F.struct([docs[c] for c in docs.columns if c not in added]).alias("row"),
+                       F.md5(F.coalesce(text_col, F.lit(""))).alias("text_key"), F.col(text_col).alias("text"))
+    links = near_duplicate_links(rows.select(F.col("text_key").alias("key"), "text"))
+    counts = links.select(F.explode(F.array("a", "b")).alias("text_key")).groupBy("text_key").agg(F.count(F.lit(1)).alias("n_links"))
+    groups = components(links).toDF("text_key", "group_key").join(counts, "text_key")
+    return (rows.drop("text").join(groups, "text_key", "left")
+            .select("row.*", "text_key", F.coalesce("group_key", "text_key").alias("group_key"),
+                    F.coalesce("n_links", F.lit(0)).alias("n_links")))
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Keep one document of each group of exact and near copies: the one with the smallest id.
 
-    Returns the columns of ``docs``.  Null ids are kept only if the group has no other.
+    Returns the columns of ``docs``, whatever their names.  Null ids are kept only if
+    the group has no other.  All null and empty texts are one group; an empty table gives none.
     """
-    groups = near_duplicate_groups(docs.select(id_col, text_col), text_col)
-    kept = (groups.groupBy("group_key")
-            .agg(F.min(F.struct(F.col(id_col).isNull(), F.col(id_col).alias("id"), "text_key")).alias("k"))
-            .select(F.col("k.id").alias("_id"), F.col("k.text_key").alias("_key")))
-    keyed = docs.withColumn("_text_key", F.md5(F.coalesce(text_col, F.lit(""))))
-    found = keyed.join(kept, keyed[id_col].eqNullSafe(kept["_id"]) & (keyed["_text_key"] == kept["_key"]), "left_semi")
-    return found.dropDuplicates([id_col, "_text_key"]).drop("_text_key")
+    groups = near_duplicate_groups(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")))
+    kept = (groups.groupBy("group_key").agg(F.min(F.struct(F.col("id").isNull(), "id", "text_key")).alias("first"))
+            .select(F.col("first.id").alias("first_id"), F.col("first.text_key").alias("first_key")))
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), F.md5(F.coalesce(text_col, F.lit(""))).alias("key"))
+    return (rows.join(kept, F.col("id").eqNullSafe(F.col("first_id")) & (F.col("key") == F.col("first_key")), "left_semi")
+            .dropDuplicates(["id", "key"]).select("row.*"))
