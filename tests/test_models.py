@@ -78,6 +78,12 @@ def test_a_column_with_very_many_levels_trains(spark):
     assert fitted.score(rows.withColumn("category", F.lit("new")), ["y"]).where("prediction != y").count() == 0
 
 
+def test_the_tasks_of_a_fit_do_not_follow_the_rows():
+    assert [TR.training_partitions(rows, 12) for rows in (0, 9_000, 45_000, 450_000, 3_000_000)] == [1, 1, 5, 12, 12]
+    assert TR.training_partitions(27_000_000, 12) == 108  # of 250,000 rows, so that each fits into memory
+    assert TR.training_partitions(5_000, 12, many_trees=True) == 12
+
+
 def test_unseen_levels_give_zero_indicators(spark):
     df = spark.createDataFrame([("a",), ("z",), (None,)], "category string")
     manifest = ["category_a", "category_b"]
