@@ -84,6 +84,16 @@ def test_the_tasks_of_a_fit_do_not_follow_the_rows():
     assert TR.training_partitions(5_000, 12, many_trees=True) == 12
 
 
+def test_rows_with_a_common_value_stay_in_many_tasks(spark):
+    # made-up rows with one focus and one category, and levels whose size Spark does not know
+    rows = spark.range(0, 40_000, 1, 4).select("id", F.lit("SIM").alias("focus"), F.lit("a").alias("category"))
+    layout = [("base", "focus"), ("group", "category")]
+    levels = TR.fit_levels(rows, layout)
+    vectors = assemble(rows, layout, levels, level_widths(levels), ["id"])[0]
+    tasks = vectors.groupBy(F.spark_partition_id()).count().collect()
+    assert [r["count"] for r in tasks] == [10_000] * 4
+
+
 def test_unseen_levels_give_zero_indicators(spark):
     df = spark.createDataFrame([("a",), ("z",), (None,)], "category string")
     manifest = ["category_a", "category_b"]
