@@ -9,8 +9,10 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from dealscope.llm import phrases, ranking, url_filter
+from dealscope.llm.storage import Stored
 
 RANDOM = random.Random(11)
 WORDS = ["the", "of", "Alpha", "beta", "gamma", "naïve", "x1", "straße", "zeta", "eta", "theta", "iota", "中文", "kappa\x1cmu"]
@@ -108,8 +110,25 @@ def test_collocations(spark, monkeypatch, block):
     assert phrases.collocations(docs.limit(0)).count() == 0
 
 
+def test_blocks_of_text_are_stored_apart(spark, monkeypatch):
+    """However many blocks a task has, it writes and reads one at a time."""
+    monkeypatch.setattr(phrases, "BLOCK_BYTES", 2000)
+    counts = {}
+    table = Stored.table
+
+    def counted(self, df, name, **options):
+        made = table(self, df, name, **options)
+        if name.startswith("relation"):
+            counts[name] = made.count(), made.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0]
+        return made
+
+    monkeypatch.setattr(Stored, "table", counted)
+    phrases.collocations(spark.createDataFrame(DOCS, SCHEMA).coalesce(1), 12, 40)
+    assert len(counts) == phrases.LONGEST
+    assert all(rows > 3 and most == 1 for rows, most in counts.values())
+
+
 def test_scores_of_phrases_are_exact(spark):
-    from pyspark.sql import functions as F
     most = 2 ** 62
     row = spark.range(1).select(phrases.cohesion(F.lit(most - 1), F.lit(most), F.lit(most)).alias("score")).first()
     assert row.score == 2_000_000 * (most - 1) // (2 * most)
