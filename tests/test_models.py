@@ -84,6 +84,10 @@ def test_the_tasks_of_a_fit_do_not_follow_the_rows():
     assert TR.training_partitions(5_000, 12, many_trees=True) == 12
 
 
+def test_a_forest_keeps_the_nodes_of_its_rows_between_levels():
+    assert TR.forest("y").getCacheNodeIds()
+
+
 def test_rows_with_a_common_value_stay_in_many_tasks(spark):
     # made-up rows with one focus and one category, and levels whose size Spark does not know
     rows = spark.range(0, 40_000, 1, 4).select("id", F.lit("SIM").alias("focus"), F.lit("a").alias("category"))
