@@ -98,6 +98,18 @@ def test_rows_with_a_common_value_stay_in_many_tasks(spark):
     assert [r["count"] for r in tasks] == [10_000] * 4
 
 
+def test_rows_of_one_file_are_scored_in_many_tasks(spark, sf0001):
+    rows = spark.read.parquet(f"{sf0001}/deal_reviews.parquet").coalesce(1)
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(coalesce, "false")  # which joins the parts of so small a table
+    try:
+        features = TR.scoring_features(rows, FT.deal_features(rows).coalesce(1))
+        tasks = features.groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.unset(coalesce)
+    assert len(tasks) > 1 and sum(r["count"] for r in tasks) == rows.count()
+
+
 def test_unseen_levels_give_zero_indicators(spark):
     df = spark.createDataFrame([("a",), ("z",), (None,)], "category string")
     manifest = ["category_a", "category_b"]
