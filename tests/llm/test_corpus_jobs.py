@@ -87,6 +87,18 @@ def test_texts_encode_as_by_the_tokenizer_alone(name):
     assert [t for t, a, b in zip(texts, found, expected) if a != b] == []
 
 
+def test_known_words_are_not_asked_for_again(monkeypatch):
+    encoder, asked = WordIds(path("word_bpe_49k.json")), []
+    look_up = encoder.look_up
+    monkeypatch.setattr(encoder, "look_up", lambda words: asked.append(sorted(words)) or look_up(words))
+    first = encoder.encode([b"one two, one", b"", b" two,\n"])
+    assert encoder.encode([b"two, three", b"one two, one", b"x" * 100]) == [
+        first[2] + look_up([b"three"])[0], first[0], look_up([b"x" * 100])[0]]
+    encoder.encode([b"three one", b"x" * 100])  # very long words are not remembered
+    assert [[w for w in words if w] for words in asked] == [[b"one", b"two,"], [b"three", b"x" * 100], [b"x" * 100]]
+    assert first[1] == b"" and encoder.encode([]) == [] and encoder.encode([b""]) == [b""]
+
+
 def test_blocks_round_trip():
     for size in (1, 5, 1024, 3000):
         for high in (1, 2, 50_000, 2**32):
