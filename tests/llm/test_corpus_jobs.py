@@ -87,6 +87,15 @@ def test_texts_encode_as_by_the_tokenizer_alone(name):
     assert [t for t, a, b in zip(texts, found, expected) if a != b] == []
 
 
+def test_long_texts_are_sketched_in_parts(monkeypatch):
+    shingles = np.random.default_rng(1).integers(0, 50, 400).astype(np.uint64)
+    whole = [near_duplicates.order_sketches(shingles[:n]) for n in (1, 2, 400)]
+    for most in (1, 1000):
+        monkeypatch.setattr(near_duplicates, "AT_ONCE", most)
+        assert [near_duplicates.order_sketches(shingles[:n]) for n in (1, 2, 400)] == whole
+    assert len(set(whole[2])) == near_duplicates.SKETCHES
+
+
 def test_known_words_are_not_asked_for_again(monkeypatch):
     encoder, asked = WordIds(path("word_bpe_49k.json")), []
     look_up = encoder.look_up
